@@ -320,3 +320,109 @@ def geojson_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.feature_collection(geojson_features(spark, tables_dir))
+
+
+def export_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FeatureCollections of the place view, one per 0.01 degree cell, written
+    as gzip text (one document per line); returns what was written, read back."""
+    view = _view(spark, tables_dir)
+    feats = view.select("cell_x", "cell_y", "id", E.feature_json().alias("feature")) \
+        .withColumn("cell", F.struct("cell_x", "cell_y"))
+    docs = E.collections_by(feats, view.select(F.struct("cell_x", "cell_y").alias("cell")), "cell")
+    docs = docs.select(F.concat(F.lit('{"cell":'), F.to_json("cell"), F.lit(","),
+                                F.substring("doc", 2, 1 << 30)).alias("doc"))
+    path = E.write_gzip_text(docs, "doc", scratch_path(spark, "cells-geojson"))
+    return spark.read.text(path).select(F.col("value").alias("doc"))
+
+
+def export_batch_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One gzip FeatureCollection per logged request (empty ones included)."""
+    from .batch import answer_requests
+    view = _view(spark, tables_dir)
+    reqs = read_search_requests(spark, tables_dir)
+    pairs = answer_requests(reqs, view)
+    feats = pairs.join(view.select("id", E.feature_json().alias("feature")), "id")
+    docs = E.collections_by(feats, reqs.select("request_id"), "request_id")
+    docs = docs.select("request_id", E.with_request_member(F.col("doc"), F.col("request_id")).alias("doc"))
+    path = E.write_gzip_text(docs, "doc", scratch_path(spark, "request-geojson"))
+    back = spark.read.text(path)
+    return back.select(F.get_json_object("value", "$.request_id").cast("bigint").alias("request_id"),
+                       F.col("value").alias("doc"))
+
+
+def export_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every searchable place as one GeoJSON Feature per line, gzip text."""
+    feats = E.geojson_features(_view(spark, tables_dir))
+    path = E.write_gzip_text(feats, "feature", scratch_path(spark, "all-features"))
+    return spark.read.text(path).select(F.get_json_object("value", "$.properties.id").alias("id"),
+                                        F.col("value").alias("feature"))
+
+
+def find_pois(spark: SparkSession, tables_dir: str, criteria: str | None = None) -> DataFrame:
+    """One search call answered as a gzip-compressed FeatureCollection.
+
+    Returns one row: the criteria, the number of features, the document and
+    its gzip bytes.
+    """
+    view = _view(spark, tables_dir)
+    found = S.search(view, criteria)
+    doc = E.feature_collection(E.geojson_features(found))
+    return doc.select(F.lit(criteria).cast("string").alias("criteria"),
+                      F.size(F.from_json("doc", "struct<features:array<string>>")["features"]).alias("features"),
+                      "doc", E.gzip_udf(F.col("doc")).alias("doc_gzip"))
+
+
+def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the whole load and writes one audited snapshot; returns the
+    written tables with their row counts and paths."""
+    from .catalog import write_snapshot
+    b = _b(spark, tables_dir)
+    out = scratch_path(spark, "catalog")
+    paths = write_snapshot(b, out)
+    rows = [(name, spark.read.parquet(path).count(), path) for name, path in paths.items()]
+    return spark.createDataFrame(rows, "table string, rows bigint, path string")
+
+
+def load_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and places surviving each load stage, also written as a table."""
+    counts = _b(spark, tables_dir).stage_counts()
+    path = scratch_path(spark, "stage-counts")
+    counts.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.audit import check_primary_keys as audit
+    return audit(_b(spark, tables_dir).tables())
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.audit import check_foreign_keys as audit
+    return audit(_b(spark, tables_dir).tables())
+
+
+def stream_ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the extract through the intake (staging plus quarantine) and
+    returns the final judgement of every distinct line."""
+    from ..streaming.ingest import ingest_result, start_ingest
+    out = scratch_path(spark, "intake")
+    q = start_ingest(spark, tables_dir, out, file_glob="place_extract.parquet")
+    q.awaitTermination()
+    return ingest_result(spark, out)
+
+
+def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the request log through the answering job; returns matches."""
+    from ..streaming.requests import answered_matches, start_answering
+    out = scratch_path(spark, "answers")
+    q = start_answering(spark, tables_dir, _view(spark, tables_dir), out, file_glob="search_requests.parquet")
+    q.awaitTermination()
+    return answered_matches(spark, out)
+
+
+def load_extract_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies extract files in delivery order to a catalog seeded with the
+    existing tag table; returns what each file changed."""
+    from .incremental import apply_files
+    b = _b(spark, tables_dir)
+    return apply_files(b.accepted, read_tag_catalog(spark, tables_dir))
