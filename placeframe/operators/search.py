@@ -296,12 +296,18 @@ def spatial_join(searches: DataFrame, places: DataFrame) -> DataFrame:
     return exploded.join(place_cells(places, levels), ["level", "cx", "cy"]).drop("level", "cx", "cy")
 
 
-def radius_pairs(searches: DataFrame, places: DataFrame, key: str) -> DataFrame:
-    """(key, id) pairs for searches with latitude, longitude and radius_m."""
+def radius_pairs(searches: DataFrame, places: DataFrame, key: str, exact: bool = True) -> DataFrame:
+    """(key, id) pairs for searches with latitude, longitude and radius_m.
+
+    With ``exact=False`` the pairs are the cell candidates, left for a later
+    check of all criteria at once.
+    """
     s = searches.select(key, F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
                         F.col("radius_m").alias("s_m"))
     s = materialize(s.withColumn("cells", radius_cells(F.col("s_lat"), F.col("s_lon"), F.col("s_m"))))
     pairs = spatial_join(s, places.select("id", "latitude", "longitude"))
+    if not exact:
+        return pairs.select(key, "id")
     dist = geodesic_distance(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"))
     return pairs.filter(dist <= F.col("s_m").cast("double")).select(key, "id")
 
@@ -314,7 +320,8 @@ def single_ring(polygon: Column) -> Column:
     return F.when(ok, polys[0][0])
 
 
-def polygon_pairs(searches: DataFrame, places: DataFrame, key: str, orientation: str = "smaller") -> DataFrame:
+def polygon_pairs(searches: DataFrame, places: DataFrame, key: str, orientation: str = "smaller",
+                  exact: bool = True) -> DataFrame:
     """(key, id) pairs for searches with a polygon ring.
 
     Smaller-area searches (and counter-clockwise rings read left-handed) join
@@ -332,13 +339,15 @@ def polygon_pairs(searches: DataFrame, places: DataFrame, key: str, orientation:
         bounded = s.filter(F.col("frame.area") > 0)
     b = spatial_join(materialize(bounded.withColumn("cells", ring_cells(F.col("ring")))),
                      places.select("id", "latitude", "longitude"))
-    pairs = b.filter(in_region(F.col("frame"), F.col("latitude"), F.col("longitude"), "smaller")).select(key, "id")
+    if exact:
+        b = b.filter(in_region(F.col("frame"), F.col("latitude"), F.col("longitude"), "smaller"))
+    pairs = b.select(key, "id")
     if orientation == "left_hand":
         outside = s.filter(F.col("frame.area") <= 0)
         salted = _salted_product(outside, places.select("id", "latitude", "longitude"))
-        pairs = pairs.unionByName(
-            salted.filter(in_region(F.col("frame"), F.col("latitude"), F.col("longitude"), "left_hand"))
-            .select(key, "id"))
+        if exact:
+            salted = salted.filter(in_region(F.col("frame"), F.col("latitude"), F.col("longitude"), "left_hand"))
+        pairs = pairs.unionByName(salted.select(key, "id"))
     return pairs
 
 

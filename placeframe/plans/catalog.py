@@ -46,6 +46,7 @@ class CatalogBuild:
         self.country_seed = country_seed
         self.brand_match = brand_match
         self.spark = extract.sparkSession
+        self.answers = None
 
     # 1. lines -------------------------------------------------------------
     @cached_property

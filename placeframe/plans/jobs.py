@@ -294,9 +294,19 @@ def batch_attribute_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribute_pairs(reqs, _view(spark, tables_dir))
 
 
-def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _batch_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to the whole request log, computed once per session and load."""
     from ..plans.batch import answer_requests
-    return answer_requests(read_search_requests(spark, tables_dir), _view(spark, tables_dir))
+    from ..session import materialize
+    b = _b(spark, tables_dir)
+    if getattr(b, "answers", None) is None:
+        b.answers = materialize(answer_requests(read_search_requests(spark, tables_dir), b.searchable))
+    return b.answers
+
+
+def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(request_id, id) for every readable logged call, all criteria ANDed."""
+    return _batch_answers(spark, tables_dir)
 
 
 def grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,10 +347,9 @@ def export_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_batch_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One gzip FeatureCollection per logged request (empty ones included)."""
-    from .batch import answer_requests
     view = _view(spark, tables_dir)
     reqs = read_search_requests(spark, tables_dir)
-    pairs = answer_requests(reqs, view)
+    pairs = _batch_answers(spark, tables_dir)
     feats = pairs.join(view.select("id", E.feature_json().alias("feature")), "id")
     docs = E.collections_by(feats, reqs.select("request_id"), "request_id")
     docs = docs.select("request_id", E.with_request_member(F.col("doc"), F.col("request_id")).alias("doc"))
@@ -426,3 +435,12 @@ def load_extract_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .incremental import apply_files
     b = _b(spark, tables_dir)
     return apply_files(b.accepted, read_tag_catalog(spark, tables_dir))
+
+
+def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged calls that cannot be answered: unreadable JSON ('json'), a value
+    of the wrong type ('value'), or a polygon that is not one ring within a
+    hemisphere ('polygon'). Written apart from the answers."""
+    from .batch import unanswerable
+    reqs = read_search_requests(spark, tables_dir)
+    return C.criteria_errors(C.parse_criteria(reqs)).unionByName(unanswerable(reqs))
