@@ -132,3 +132,32 @@ def cell_x(lon: Column, per_degree: int = 100) -> Column:
 
 def cell_y(lat: Column, per_degree: int = 100) -> Column:
     return cell_index(lat, 90, per_degree)
+
+
+# Mean earth radius (metres) for the spherical pre-test. Great-circle
+# distances on this sphere differ from ellipsoidal geodesics by less than 0.6%,
+# so a 1% band around the limit safely separates clear cases.
+MEAN_RADIUS = 6371008.8
+SPHERE_BAND = 0.01
+
+
+def spherical_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Haversine distance in metres on the mean sphere (code-generated, cheap)."""
+    p1, p2 = _rad(lat1), _rad(lat2)
+    dp = p2 - p1
+    dl = _rad(lon2) - _rad(lon1)
+    h = F.sin(dp / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
+    return F.lit(2 * MEAN_RADIUS) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def within_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column, metres: Column) -> Column:
+    """Ellipsoidal distance <= metres, deciding clear cases on the sphere.
+
+    Only pairs within 1% of the limit on the sphere pay for the iterative
+    ellipsoidal solution; CASE evaluates just the branch it takes.
+    """
+    m = metres.cast("double")
+    s = spherical_distance(lat1, lon1, lat2, lon2)
+    return (F.when(s <= m * F.lit(1 - SPHERE_BAND), F.lit(True))
+            .when(s >= m * F.lit(1 + SPHERE_BAND), F.lit(False))
+            .otherwise(geodesic_distance(lat1, lon1, lat2, lon2) <= m))

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geodesy import (CELLS_PER_DEGREE, DEFAULT_LAT, DEFAULT_LON, DEFAULT_RADIUS_M,
-                                 MIN_MERIDIAN_RADIUS, WGS84_A, cell_index, geodesic_distance,
-                                 lat_margin_deg, lon_margin_deg)
-from ..functions.spherical import in_region, lat_padding_deg, ring_frame
+                                 MIN_MERIDIAN_RADIUS, WGS84_A, cell_index, lat_margin_deg,
+                                 lon_margin_deg, within_distance)
+from ..functions.spherical import in_region, inside_by_bands, lat_padding_deg, ring_frame
 from ..functions.text import like_to_regex
 from ..functions.wkt import parse_polygons
 from ..session import materialize
@@ -45,8 +45,8 @@ def within_radius(places: DataFrame, lat, lon, metres) -> Column:
         if -180 <= float(lon_d) - dlon and float(lon_d) + dlon <= 180:
             box = box & ((F.col("longitude") >= F.lit(_dec(float(lon_d) - dlon, 6)))
                          & (F.col("longitude") <= F.lit(_dec(float(lon_d) + dlon, 6))))
-    dist = geodesic_distance(F.col("latitude"), F.col("longitude"), F.lit(float(lat_d)), F.lit(float(lon_d)))
-    return box & (dist <= F.lit(m))
+    return box & within_distance(F.col("latitude"), F.col("longitude"), F.lit(float(lat_d)),
+                                 F.lit(float(lon_d)), F.lit(m))
 
 
 def search_default(places: DataFrame, lon=DEFAULT_LON, lat=DEFAULT_LAT, metres=DEFAULT_RADIUS_M) -> DataFrame:
@@ -128,7 +128,8 @@ def _frame_literal(row) -> Column:
                                F.lit(e["x1"]).alias("x1"), F.lit(e["y1"]).alias("y1"))
                       for e in row["edges"]])
     cols = [F.lit(row[k]).alias(k) for k in ("cx", "cy", "cz", "ex", "ey", "nx", "ny", "nz")]
-    return F.struct(*cols, edges.alias("edges"), F.lit(row["area"]).alias("area"))
+    box = [F.lit(row[k]).alias(k) for k in ("lat_lo", "lat_hi", "lon_lo", "lon_hi")]
+    return F.struct(*cols, edges.alias("edges"), F.lit(row["area"]).alias("area"), *box)
 
 
 def search_by_polygon(places: DataFrame, wkt: str, orientation: str = "left_hand") -> DataFrame:
@@ -308,8 +309,8 @@ def radius_pairs(searches: DataFrame, places: DataFrame, key: str, exact: bool =
     pairs = spatial_join(s, places.select("id", "latitude", "longitude"))
     if not exact:
         return pairs.select(key, "id")
-    dist = geodesic_distance(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"))
-    return pairs.filter(dist <= F.col("s_m").cast("double")).select(key, "id")
+    near = within_distance(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"), F.col("s_m"))
+    return pairs.filter(near).select(key, "id")
 
 
 def single_ring(polygon: Column) -> Column:
@@ -329,9 +330,12 @@ def polygon_pairs(searches: DataFrame, places: DataFrame, key: str, orientation:
     whole globe outside the ring, so it is answered on the place table without
     cells (the answer holds nearly every place anyway).
     """
-    s = materialize(searches.select(key, single_ring(F.col("polygon")).alias("ring"))
-                    .filter(F.col("ring").isNotNull()))
-    s = materialize(s.withColumn("frame", ring_frame(F.col("ring"))))
+    if "frame" in searches.columns and "ring" in searches.columns:
+        s = searches.select(key, "ring", "frame").filter(F.col("ring").isNotNull())
+    else:
+        s = materialize(searches.select(key, single_ring(F.col("polygon")).alias("ring"))
+                        .filter(F.col("ring").isNotNull()))
+        s = materialize(s.withColumn("frame", ring_frame(F.col("ring"))))
     s = s.filter(F.col("frame.fits"))
     if orientation == "smaller":
         bounded = s
@@ -340,13 +344,15 @@ def polygon_pairs(searches: DataFrame, places: DataFrame, key: str, orientation:
     b = spatial_join(materialize(bounded.withColumn("cells", ring_cells(F.col("ring")))),
                      places.select("id", "latitude", "longitude"))
     if exact:
-        b = b.filter(in_region(F.col("frame"), F.col("latitude"), F.col("longitude"), "smaller"))
+        ins = inside_by_bands(b.select(key, "id", "latitude", "longitude"), bounded.select(key, "frame"), key)
+        b = ins.filter(F.col("inside"))
     pairs = b.select(key, "id")
     if orientation == "left_hand":
         outside = s.filter(F.col("frame.area") <= 0)
-        salted = _salted_product(outside, places.select("id", "latitude", "longitude"))
+        salted = _salted_product(outside.select(key), places.select("id", "latitude", "longitude"))
         if exact:
-            salted = salted.filter(in_region(F.col("frame"), F.col("latitude"), F.col("longitude"), "left_hand"))
+            ins = inside_by_bands(salted.select(key, "id", "latitude", "longitude"), outside.select(key, "frame"), key)
+            salted = ins.filter(~F.col("inside"))
         pairs = pairs.unionByName(salted.select(key, "id"))
     return pairs
 
@@ -373,9 +379,7 @@ def name_pairs(searches: DataFrame, places: DataFrame, key: str) -> DataFrame:
     literal character match most names and pair with every named place.
     """
     s = searches.select(key, "name").withColumn("rx", like_regex_column(F.col("name")))
-    runs = F.split(F.lower(F.regexp_replace(F.col("name"), r"\[[^\]]*\]", "%")), r"[%_]")
-    longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
-    s = s.withColumn("run", longest)
+    s = s.withColumn("run", longest_literal_run(F.col("name")))
     named = places.filter(F.col("location_name").isNotNull()).select("id", "location_name")
     low = F.lower(F.col("location_name"))
     grams3 = named.select("id", "location_name", F.explode(F.array_distinct(F.transform(
@@ -390,6 +394,13 @@ def name_pairs(searches: DataFrame, places: DataFrame, key: str) -> DataFrame:
     return cands.filter(F.regexp_like(F.col("location_name"), F.col("rx"))).select(key, "id")
 
 
+def longest_literal_run(pattern: Column) -> Column:
+    """Longest run of literal characters in a name pattern, lower-cased
+    (wildcards and bracket classes break runs)."""
+    runs = F.split(F.lower(F.regexp_replace(F.substring(pattern, 1, 50), r"\[[^\]]*\]", "%")), r"[%_]")
+    return F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+
+
 def like_regex_column(pattern: Column) -> Column:
     """Column form of ``like_to_regex`` for patterns stored in a table."""
     p = F.substring(pattern, 1, 50)
