@@ -179,7 +179,8 @@ def bridge_location_brand_by_id(members: DataFrame, brand: DataFrame) -> DataFra
     pieces = (members.filter(F.col("brand_id").isNotNull())
               .select("location_id", F.explode(split_list(F.col("brand_id"))).alias("brand_id"))
               .filter(F.col("brand_id") != F.lit("")))
-    return pieces.join(brand.select(F.col("id").alias("brand_id")), "brand_id", "left_semi").distinct()
+    return (pieces.join(brand.select(F.col("id").alias("brand_id")), "brand_id", "left_semi")
+            .select("location_id", "brand_id").distinct())
 
 
 def searchable_view(members: DataFrame, geometry: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

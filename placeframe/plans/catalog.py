@@ -52,7 +52,7 @@ class CatalogBuild:
     @cached_property
     def judged(self) -> DataFrame:
         """Every distinct line with accepted, reason and parsed footprint."""
-        return materialize(L.judge_lines(self.extract))
+        return materialize(L.judge_lines(self.extract).drop("polygons"))
 
     @cached_property
     def accepted(self) -> DataFrame:
