@@ -57,9 +57,8 @@ def coordinate(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(18,6)"))
 
 
-def stage_lines(extract: DataFrame) -> DataFrame:
-    """Typed staging rows: empty text becomes null, coordinates become decimals."""
-    lines = distinct_lines(extract)
+def typed_fields(lines: DataFrame) -> DataFrame:
+    """Staging types for judged or raw lines: empty text null, coordinates decimal."""
     cols = [F.col("extract_file"), F.col("line_no")]
     for name in PLACE_FIELDS:
         if name in ("latitude", "longitude"):
@@ -70,6 +69,11 @@ def stage_lines(extract: DataFrame) -> DataFrame:
     return lines.select(*cols)
 
 
+def stage_lines(extract: DataFrame) -> DataFrame:
+    """Typed staging rows: empty text becomes null, coordinates become decimals."""
+    return typed_fields(distinct_lines(extract))
+
+
 def _violations(c: str) -> Column:
     """Array of (column, rule) violations of one line, computed in one pass."""
     checks = []
@@ -162,15 +166,7 @@ def judge_lines(extract: DataFrame) -> DataFrame:
 
 def accepted_lines(extract: DataFrame) -> DataFrame:
     """Typed rows of the accepted lines (no violation, footprint null or valid)."""
-    judged = judge_lines(extract).filter(F.col("accepted"))
-    cols = [F.col("extract_file"), F.col("line_no")]
-    for name in PLACE_FIELDS:
-        if name in ("latitude", "longitude"):
-            cols.append(coordinate(nullif_empty(F.col(name))).alias(name))
-        else:
-            cols.append(nullif_empty(F.col(name)).alias(name))
-    cols += [F.col("extracted_at"), F.col("polygons")]
-    return judged.select(*cols)
+    return typed_fields(judge_lines(extract).filter(F.col("accepted")))
 
 
 def drop_invalid_polygons(extract: DataFrame) -> DataFrame:

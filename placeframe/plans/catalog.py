@@ -26,9 +26,8 @@ from ..operators import dims as D
 from ..operators import hierarchy as H
 from ..operators import lines as L
 from ..operators import places as P
-from ..functions.text import nullif_empty
 from ..session import materialize
-from ..sources.tables import (PLACE_FIELDS, read_country_seed, read_place_extract, read_search_requests,
+from ..sources.tables import (read_country_seed, read_place_extract, read_search_requests,
                               read_tag_catalog)
 
 CATALOG_TABLES = [
@@ -57,15 +56,7 @@ class CatalogBuild:
     @cached_property
     def accepted(self) -> DataFrame:
         """Typed accepted lines: empty text null, coordinates decimal(18,6)."""
-        j = self.judged.filter(F.col("accepted"))
-        cols = [F.col("extract_file"), F.col("line_no")]
-        for name in PLACE_FIELDS:
-            if name in ("latitude", "longitude"):
-                cols.append(L.coordinate(nullif_empty(F.col(name))).alias(name))
-            else:
-                cols.append(nullif_empty(F.col(name)).alias(name))
-        cols.append(F.col("extracted_at"))
-        return materialize(j.select(*cols))
+        return materialize(L.typed_fields(self.judged.filter(F.col("accepted"))))
 
     # 2. dimensions ----------------------------------------------------------
     @cached_property

@@ -72,4 +72,5 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(CSV_SCHEMA)
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(path))

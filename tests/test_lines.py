@@ -150,3 +150,19 @@ def test_judge_reason_order(spark):
     ])
     got = {r.line_no: r.reason for r in L.judge_lines(lines).select("line_no", "reason").collect()}
     assert got == {2: "id", 3: "coordinates", 4: "width", 5: "required", 6: "footprint", 7: None}
+
+
+def test_csv_round_trip_is_exact(spark, small_dir):
+    from placeframe.sources.tables import PLACE_FIELDS, read_extract_csv
+    import tempfile
+
+    lines = read_place_extract(spark, small_dir).select(*PLACE_FIELDS).dropDuplicates()
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/extract_csv"
+    (lines.write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("quoteAll", True).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    back = read_extract_csv(spark, path)
+    def norm(rows):
+        return sorted(tuple("" if v is None else v for v in r) for r in rows)
+    # Empty and missing text both mean "no value" in the extract.
+    assert norm(back.collect()) == norm(lines.collect())
