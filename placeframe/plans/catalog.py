@@ -26,7 +26,7 @@ from ..operators import dims as D
 from ..operators import hierarchy as H
 from ..operators import lines as L
 from ..operators import places as P
-from ..session import materialize
+from ..session import materialize, scratch_path
 from ..sources.tables import (read_country_seed, read_place_extract, read_search_requests,
                               read_tag_catalog)
 
@@ -172,7 +172,11 @@ class CatalogBuild:
         """The flat search view with its filter ids and 0.01 degree cell."""
         v = P.searchable_view(self.members, self.geometry, self.dims)
         v = v.withColumn("cell_x", cell_x(F.col("longitude"))).withColumn("cell_y", cell_y(F.col("latitude")))
-        return materialize(v)
+        # Stored as Parquet clustered by cell so repeated searches prune row
+        # groups by coordinates instead of scanning a checkpoint.
+        path = scratch_path(self.spark, "searchable")
+        write_clustered_view(v, path)
+        return self.spark.read.parquet(path)
 
     def tables(self) -> dict[str, DataFrame]:
         """The sixteen catalog tables with their catalog columns."""
