@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, work_partitions
 
 
 def number_rows(df: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
@@ -23,7 +23,7 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str = "id") -> DataF
     construction (it is the group key).
     """
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = work_partitions(spark)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id()))
     ranged = ranged.withColumn(

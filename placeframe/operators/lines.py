@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import nullif_empty, width
 from ..functions.validity import footprint_valid_udf
 from ..functions.wkt import flat_coordinates, parse_polygons, wkt_readable
+from ..session import work_partitions
 from ..sources.tables import PLACE_FIELDS
 
 LINE_KEY = ["extract_file", "line_no"]
@@ -44,10 +45,11 @@ def distinct_lines(extract: DataFrame) -> DataFrame:
     """One row per line; copies of a line are identical.
 
     The dedup shuffles once on the line key into a fixed number of partitions
-    (the session's shuffle partitions), which the footprint checks then reuse;
-    a fixed count keeps the CPU-heavy checks spread over all tasks.
+    (the session's shuffle partitions, capped at the cluster's parallelism),
+    which the footprint checks then reuse; a fixed count keeps the CPU-heavy
+    checks spread over all tasks instead of coalescing them into one.
     """
-    n = int(extract.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = work_partitions(extract.sparkSession)
     return extract.repartition(n, *LINE_KEY).dropDuplicates(LINE_KEY)
 
 

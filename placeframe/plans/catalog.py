@@ -26,7 +26,7 @@ from ..operators import dims as D
 from ..operators import hierarchy as H
 from ..operators import lines as L
 from ..operators import places as P
-from ..session import materialize, scratch_path
+from ..session import materialize, scratch_path, work_partitions
 from ..sources.tables import (read_country_seed, read_place_extract, read_search_requests,
                               read_tag_catalog)
 
@@ -257,7 +257,7 @@ def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
 
 def write_clustered_view(view: DataFrame, path: str) -> None:
     """Range-partition by cell and sort by cell then id before writing."""
-    n = int(view.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = work_partitions(view.sparkSession)
     (view.repartitionByRange(n, "cell_x", "cell_y")
      .sortWithinPartitions("cell_x", "cell_y", "id")
      .write.mode("errorifexists").parquet(path))

@@ -69,3 +69,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partition count for explicit repartitions: the session's shuffle
+    partitions, but no more than the cluster's parallelism, so small inputs
+    do not become hundreds of near-empty tasks."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
