@@ -37,7 +37,7 @@ def prune_orphans(lines: DataFrame) -> DataFrame:
     """Two-level pruning: drop lines whose id or parent id is an orphan id.
 
     An orphan id is the id of a line whose parent is missing. Grandchildren of
-    orphans survive, as in the original load.
+    orphans survive (the classic two-level rule).
     """
     k = with_keys(lines)
     orphan_ids = (k.filter(F.col("pkey").isNotNull())

@@ -60,7 +60,7 @@ def coordinate(text: Column) -> Column:
 
 
 def typed_fields(lines: DataFrame) -> DataFrame:
-    """Staging types for judged or raw lines: empty text null, coordinates decimal."""
+    """Staging types for assessed or raw lines: empty text null, coordinates decimal."""
     cols = [F.col("extract_file"), F.col("line_no")]
     for name in PLACE_FIELDS:
         if name in ("latitude", "longitude"):
@@ -140,7 +140,7 @@ def parse_footprints(extract: DataFrame) -> DataFrame:
 REASON_ORDER = ["id", "coordinates", "width", "required", "footprint"]
 
 
-def judge_lines(extract: DataFrame) -> DataFrame:
+def assess_lines(extract: DataFrame) -> DataFrame:
     """All distinct lines with accepted and the first failing reason.
 
     Reasons in order: 'id' (missing or wider than 20), 'coordinates'
@@ -168,7 +168,7 @@ def judge_lines(extract: DataFrame) -> DataFrame:
 
 def accepted_lines(extract: DataFrame) -> DataFrame:
     """Typed rows of the accepted lines (no violation, footprint null or valid)."""
-    return typed_fields(judge_lines(extract).filter(F.col("accepted")))
+    return typed_fields(assess_lines(extract).filter(F.col("accepted")))
 
 
 def drop_invalid_polygons(extract: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def _parse_ring_text(wkt: str) -> list[tuple[float, float]]:
 def polygon_filter(places: DataFrame, wkt: str, orientation: str = "left_hand") -> Column:
     """Filter for places in the polygon's region.
 
-    'left_hand' (the stored procedure's reading): the region lies left of the
+    'left_hand' (the geography convention): the region lies left of the
     walked ring, so a clockwise ring selects everything outside it.
     'smaller': the smaller area the ring bounds, whatever its direction.
     """

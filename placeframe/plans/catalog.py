@@ -1,8 +1,8 @@
 """The full load: extract lines in, a sixteen-table catalog snapshot out.
 
-Stages, in the order the original load runs them:
+Stages, in order:
 
-1. judge every distinct line (column rules and footprint validity);
+1. assess every distinct line (column rules and footprint validity);
 2. build the dimensions from the accepted lines;
 3. prune orphans (all descendants) for footprint types and texts;
 4. take each place id's latest line, keep named places of seeded countries,
@@ -49,14 +49,14 @@ class CatalogBuild:
 
     # 1. lines -------------------------------------------------------------
     @cached_property
-    def judged(self) -> DataFrame:
+    def assessed(self) -> DataFrame:
         """Every distinct line with accepted, reason and parsed footprint."""
-        return materialize(L.judge_lines(self.extract).drop("polygons"))
+        return materialize(L.assess_lines(self.extract).drop("polygons"))
 
     @cached_property
     def accepted(self) -> DataFrame:
         """Typed accepted lines: empty text null, coordinates decimal(18,6)."""
-        return materialize(L.typed_fields(self.judged.filter(F.col("accepted"))))
+        return materialize(L.typed_fields(self.assessed.filter(F.col("accepted"))))
 
     # 2. dimensions ----------------------------------------------------------
     @cached_property
@@ -201,9 +201,9 @@ class CatalogBuild:
 
     def stage_counts(self) -> DataFrame:
         """Lines and places surviving each stage of the load."""
-        judged = self.judged.groupBy("accepted").count().collect()
-        acc = sum(r["count"] for r in judged if r["accepted"])
-        rej = sum(r["count"] for r in judged if not r["accepted"])
+        assessed = self.assessed.groupBy("accepted").count().collect()
+        acc = sum(r["count"] for r in assessed if r["accepted"])
+        rej = sum(r["count"] for r in assessed if not r["accepted"])
         rows = [
             ("lines", acc + rej),
             ("accepted", acc),

@@ -59,7 +59,7 @@ def footprint_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_invalid_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _b(spark, tables_dir).judged.filter(
+    return _b(spark, tables_dir).assessed.filter(
         F.col("valid").isNull() | F.col("valid")).select("extract_file", "line_no")
 
 
@@ -69,7 +69,7 @@ def parse_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accepted_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """extract_file, line_no, id, accepted, reason for every distinct line."""
-    return _b(spark, tables_dir).judged.select("extract_file", "line_no", "id", "accepted", "reason")
+    return _b(spark, tables_dir).assessed.select("extract_file", "line_no", "id", "accepted", "reason")
 
 
 def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,7 +412,7 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the extract through the intake (staging plus quarantine) and
-    returns the final judgement of every distinct line."""
+    returns the final assessment of every distinct line."""
     from ..streaming.ingest import ingest_result, start_ingest
     out = scratch_path(spark, "intake")
     q = start_ingest(spark, tables_dir, out, file_glob="place_extract.parquet")

@@ -1,4 +1,4 @@
-"""Plain-Python reference answers used to check the Spark jobs."""
+"""Plain-Python answers used to check the Spark jobs."""
 
 import math
 import re

@@ -2,7 +2,7 @@ import duckdb
 import pytest
 
 from placeframe.plans import jobs
-from placeframe.sql import REFERENCE_SQL, reference_sql
+from placeframe.expected_sql import EXPECTED_SQL, expected_sql
 
 
 def _norm(v):
@@ -15,12 +15,12 @@ def _norm(v):
     return str(v) if not isinstance(v, str) else v
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_equals_reference_sql(spark, small_dir, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_job_equals_expected_sql(spark, small_dir, name):
     con = duckdb.connect()
     for t in ("place_extract", "country_seed", "search_requests", "tag_catalog"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
-    exp = con.sql(reference_sql(name)).fetchall()
+    exp = con.sql(expected_sql(name)).fetchall()
     df = getattr(jobs, name)(spark, small_dir)
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(exp)

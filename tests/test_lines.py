@@ -139,7 +139,7 @@ def test_footprint_validity_reads_wkt_text(spark):
     assert keep == {2, 3, 7, 9}
 
 
-def test_judge_reason_order(spark):
+def test_assess_reason_order(spark):
     lines = make_lines(spark, [
         {"id": None, "latitude": "x", "polygon_wkt": "bad"},
         {"id": "a1", "latitude": "x", "region": "AZZ"},
@@ -148,7 +148,7 @@ def test_judge_reason_order(spark):
         {"id": "a4", "polygon_wkt": "bad"},
         {"id": "a5"},
     ])
-    got = {r.line_no: r.reason for r in L.judge_lines(lines).select("line_no", "reason").collect()}
+    got = {r.line_no: r.reason for r in L.assess_lines(lines).select("line_no", "reason").collect()}
     assert got == {2: "id", 3: "coordinates", 4: "width", 5: "required", 6: "footprint", 7: None}
 
 

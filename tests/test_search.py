@@ -17,7 +17,7 @@ from placeframe.plans.catalog import build_for
 from placeframe.sources.tables import read_search_requests
 
 from conftest import make_requests
-from oracles import inside_smaller, like_regex, vincenty
+from plain_answers import inside_smaller, like_regex, vincenty
 
 RING = [(-112.1345, 33.5672), (-112.1345, 33.5690), (-112.1325, 33.5690), (-112.1325, 33.5672), (-112.1345, 33.5672)]
 WKT = "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in RING) + "))"
