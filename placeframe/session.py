@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir); the
-    jobs never invent a machine-local folder. Raises when none is configured.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). If
+    none is set, a session in a single process gets a temporary folder; on a
+    cluster, whose machines would not share it, this raises.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -45,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "placeframe needs a shared checkpoint folder: set spark.checkpoint.dir "
