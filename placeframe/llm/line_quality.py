@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shapes import FEATURES, NEWLINE, Shapes
-from .texts import SpanHasher, Words, mixed, text_column
+from .texts import SpanHasher, Words, mixed, pieces, text_column
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -67,12 +67,16 @@ def fit_line_labels(examples: list[tuple[str, int]], rounds: int = 60, rate: flo
     if len({y for _, y in examples}) < 2:
         weights[0] = 1.0
         return weights, stay
-    lines = Lines(pa.array([x for x, _ in examples], pa.string()), SpanHasher())
-    evidence, goal = lines.evidence(), np.array([y for _, y in examples])
-    counts = np.bincount(lines.text, minlength=len(goal))
-    place = np.arange(len(lines.text)) - (np.cumsum(counts) - counts)[lines.text]
+    hasher, goal = SpanHasher(), np.array([y for _, y in examples])
+    evidence, counts = [], []
+    for piece in pieces(pa.array([x for x, _ in examples], pa.string())):
+        lines = Lines(piece, hasher)
+        evidence.append(lines.evidence())
+        counts.append(np.bincount(lines.text, minlength=len(piece)))
+    evidence, counts = np.concatenate(evidence), np.concatenate(counts)
+    text = np.repeat(np.arange(len(goal)), counts)
     grid = np.zeros((len(goal), counts.max(), evidence.shape[1]))
-    grid[lines.text, place] = evidence
+    grid[text, np.arange(len(text)) - (np.cumsum(counts) - counts)[text]] = evidence
     there = np.arange(counts.max()) < counts[:, None]
     balance = np.where(goal == 1, 0.5 / goal.mean(), 0.5 / (1 - goal.mean())) / len(goal) / np.maximum(counts, 1)
     pairs = there[:, 1:].sum(1)

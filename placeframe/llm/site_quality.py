@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shapes import Shapes, fit_logistic, labelled_texts
-from .texts import SpanHasher, stored, text_column
+from .texts import SpanHasher, pieces, stored, text_column
 
-FIT_ROWS = 8000
+FIT_ROWS = 4000
 #: Evidence of one document, in log-odds, goes no further than this.
 MOST_EVIDENCE = 8.0
 
@@ -29,7 +29,8 @@ def _features(texts: pa.Array, hasher: SpanHasher) -> np.ndarray:
 
 def fit_quality(examples: list[tuple[str, int]]) -> np.ndarray:
     """Classifier weights from texts labelled good (1) or poor (0)."""
-    features = _features(pa.array([x for x, _ in examples], pa.string()), SpanHasher())
+    hasher = SpanHasher()
+    features = np.concatenate([_features(x, hasher) for x in pieces(pa.array([x for x, _ in examples], pa.string()))])
     return fit_logistic(features, np.array([y for _, y in examples], float))
 
 
