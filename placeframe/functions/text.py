@@ -8,9 +8,12 @@ Every group keeps its binary-smallest spelling with trailing spaces removed.
 from __future__ import annotations
 
 import re
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def rtrim_spaces(c: Column) -> Column:
@@ -45,7 +48,7 @@ def split_list(c: Column) -> Column:
 PATTERN_LIMIT = 50
 
 
-def like_to_regex(pattern: str) -> str:
+def like_to_regex(pattern: str | None) -> str | None:
     """Translate a name pattern to a Java regular expression.
 
     Only the first 50 characters count. ``_`` is any one character, ``%`` any
@@ -53,6 +56,8 @@ def like_to_regex(pattern: str) -> str:
     character (a backslash included) stands for itself. Case is ignored and the
     match may start and end anywhere in the name.
     """
+    if pattern is None:
+        return None
     p = pattern[:PATTERN_LIMIT]
     out = []
     i = 0
@@ -67,23 +72,7 @@ def like_to_regex(pattern: str) -> str:
             if j == -1:
                 out.append(re.escape(ch))
             else:
-                body = p[i + 1:j]
-                negate = body.startswith("^")
-                if negate:
-                    body = body[1:]
-                parts = []
-                k = 0
-                while k < len(body):
-                    if k + 2 < len(body) and body[k + 1] == "-":
-                        parts.append(_class_char(body[k]) + "-" + _class_char(body[k + 2]))
-                        k += 3
-                    else:
-                        parts.append(_class_char(body[k]))
-                        k += 1
-                if not parts:
-                    out.append(re.escape("[]"))
-                else:
-                    out.append("[" + ("^" if negate else "") + "".join(parts) + "]")
+                out.append(_class(p[i + 1:j]))
                 i = j + 1
                 continue
         else:
@@ -96,6 +85,31 @@ def _literal(ch: str) -> str:
     return "\\Q" + ch + "\\E" if ch != "\\" else "\\\\"
 
 
+def _class(body: str) -> str:
+    """The characters between brackets as a regular expression that always compiles.
+
+    A range from a later to an earlier character holds nothing; a lone ``^``
+    stands for itself.
+    """
+    negate = len(body) > 1 and body[0] == "^"
+    body = body[negate:]
+    parts = []
+    k = 0
+    while k < len(body):
+        if k + 2 < len(body) and body[k + 1] == "-":
+            if body[k] <= body[k + 2]:
+                parts.append(_class_char(body[k]) + "-" + _class_char(body[k + 2]))
+            k += 3
+        else:
+            parts.append(_class_char(body[k]))
+            k += 1
+    if not body:
+        return re.escape("[]")
+    if not parts:
+        return "." if negate else "(?!)"
+    return "[" + ("^" if negate else "") + "".join(parts) + "]"
+
+
 def _class_char(ch: str) -> str:
     return "\\" + ch if ch in "\\[]^-&" else ch
 
@@ -103,3 +117,8 @@ def _class_char(ch: str) -> str:
 def name_matches(name: Column, pattern: str) -> Column:
     """Driver-side pattern (a search parameter) against a name column."""
     return name.isNotNull() & name.rlike(like_to_regex(pattern))
+
+
+# Ship this module's code with the UDF so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+like_regex_column = F.udf(like_to_regex, T.StringType(), useArrow=False)

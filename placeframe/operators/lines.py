@@ -19,7 +19,7 @@ from ..sources.tables import PLACE_FIELDS
 LINE_KEY = ["extract_file", "line_no"]
 
 # A coordinate as delivered: optional sign, digits, optional point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Catalog rules per field: (required, maximum width in characters).
 COLUMN_RULES = [

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from ..functions.geodesy import (CELLS_PER_DEGREE, DEFAULT_LAT, DEFAULT_LON, DEF
                                  MIN_MERIDIAN_RADIUS, WGS84_A, cell_index, lat_margin_deg,
                                  lon_margin_deg, within_distance)
 from ..functions.spherical import in_region, inside_by_bands, lat_padding_deg, ring_frame
-from ..functions.text import like_to_regex
+from ..functions.text import like_regex_column, like_to_regex
 from ..functions.wkt import parse_polygons
 from ..session import materialize
 
@@ -63,44 +64,53 @@ def search_by_radius(places: DataFrame, lat, lon, km) -> DataFrame:
     return places.filter(within_radius(places, lat, lon, radius_metres(km)))
 
 
-def ring_literal(wkt: str) -> Column:
-    """The first ring of a POLYGON text parameter as an array literal column."""
-    spark_free = _parse_ring_text(wkt)
-    return F.array(*[F.struct(F.lit(x).alias("lon"), F.lit(y).alias("lat")) for x, y in spark_free])
+def ring_literal(points: list[tuple[float, float]]) -> Column:
+    """A ring as an array literal column."""
+    return F.array(*[F.struct(F.lit(x).alias("lon"), F.lit(y).alias("lat")) for x, y in points])
 
 
-def _parse_ring_text(wkt: str) -> list[tuple[float, float]]:
-    text = wkt.strip()
-    if not text.upper().startswith("POLYGON"):
-        raise ValueError(f"not a POLYGON: {wkt[:40]!r}")
-    start, end = text.find("(("), text.find(")")
-    if start < 0 or end < 0:
-        raise ValueError(f"unreadable POLYGON: {wkt[:40]!r}")
-    pts = []
-    for pair in text[start + 2:end].split(","):
-        parts = pair.split()
-        if len(parts) != 2:
-            raise ValueError(f"unreadable POLYGON: {wkt[:40]!r}")
-        pts.append((float(parts[0]), float(parts[1])))
-    return pts
+_RING = r"\(([^()]*)\)"
+_PART = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
+
+
+def read_polygons(wkt: str) -> list[list[list[tuple[float, float]]]]:
+    """The parts of a POLYGON or MULTIPOLYGON text, each a list of rings."""
+    one = re.fullmatch(rf"\s*POLYGON\s*({_PART})\s*", wkt, re.I)
+    many = re.fullmatch(rf"\s*MULTIPOLYGON\s*\(\s*({_PART}(?:\s*,\s*{_PART})*)\s*\)\s*", wkt, re.I)
+    if not (one or many):
+        raise ValueError(f"unreadable polygon: {wkt[:40]!r}")
+    try:
+        return [[[(float(x), float(y)) for x, y in (pair.split() for pair in ring.split(","))]
+                 for ring in re.findall(_RING, part[0])] for part in re.finditer(_PART, (one or many)[1])]
+    except ValueError:
+        raise ValueError(f"unreadable polygon: {wkt[:40]!r}") from None
 
 
 def polygon_filter(places: DataFrame, wkt: str, orientation: str = "left_hand") -> Column:
-    """Filter for places in the polygon's region.
+    """Filter for places in the polygon's region; holes are left out and a place
+    may lie in any part.
 
-    'left_hand' (the geography convention): the region lies left of the
+    'left_hand' (the geography convention): the region lies left of every
     walked ring, so a clockwise ring selects everything outside it.
-    'smaller': the smaller area the ring bounds, whatever its direction.
+    'smaller': the smaller area each ring bounds, whatever its direction.
     """
-    spark = places.sparkSession
-    ring = ring_literal(wkt)
-    frame_row = spark.range(1).select(ring_frame(ring).alias("f")).first()["f"]
+    whole = F.lit(False)
+    for shell, *holes in read_polygons(wkt):
+        part = _ring_filter(places, shell, orientation)
+        for hole in holes:
+            inside = _ring_filter(places, hole, orientation)
+            part = part & (~inside if orientation == "smaller" else inside)
+        whole = whole | part
+    return whole
+
+
+def _ring_filter(places: DataFrame, pts: list[tuple[float, float]], orientation: str) -> Column:
+    frame_row = places.sparkSession.range(1).select(ring_frame(ring_literal(pts)).alias("f")).first()["f"]
     if not frame_row["fits"]:
         raise ValueError("polygon does not fit in one hemisphere")
     frame = _frame_literal(frame_row)
     test = in_region(frame, F.col("latitude"), F.col("longitude"), orientation)
     if orientation == "smaller" or frame_row["area"] > 0:
-        pts = _parse_ring_text(wkt)
         pad = max(_arc_deg(a, b) for a, b in zip(pts, pts[1:] + pts[:1])) ** 2 / 8 * 180 / math.pi
         pad = pad * max(1.0, math.tan(math.radians(min(89.0, max(abs(y) for _, y in pts))))) + 1e-6
         lat_lo, lat_hi = min(y for _, y in pts) - pad, max(y for _, y in pts) + pad
@@ -242,8 +252,7 @@ def _cover(lat_lo: Column, lat_hi: Column, lon_lo: Column, lon_hi: Column) -> Co
     wraps = (lon_lo < -180) | (lon_hi > 180)
     lon_lo = F.when(wraps, F.lit(-180.0)).otherwise(lon_lo)
     lon_hi = F.when(wraps, F.lit(180.0)).otherwise(lon_hi)
-    lat_lo = F.greatest(lat_lo, F.lit(-90.0))
-    lat_hi = F.least(lat_hi, F.lit(90.0))
+    lat_lo, lat_hi = (F.greatest(F.lit(-90.0), F.least(F.lit(90.0), x)) for x in (lat_lo, lat_hi))
     choice = None
     for level, per in reversed(_LEVELS):
         x0, x1 = F.floor((lon_lo + 180) * per), F.floor((lon_hi + 180) * per)
@@ -399,38 +408,3 @@ def longest_literal_run(pattern: Column) -> Column:
     (wildcards and bracket classes break runs)."""
     runs = F.split(F.lower(F.regexp_replace(F.substring(pattern, 1, 50), r"\[[^\]]*\]", "%")), r"[%_]")
     return F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
-
-
-def like_regex_column(pattern: Column) -> Column:
-    """Column form of ``like_to_regex`` for patterns stored in a table."""
-    p = F.substring(pattern, 1, 50)
-    n = F.length(p)
-
-    def ch(i):
-        return F.substring(p, i, 1)
-
-    def quote(c):
-        return F.when(c.rlike(r"^[\p{L}\p{N}]$"), c).otherwise(F.concat(F.lit("\\"), c))
-
-    init = F.struct(F.lit("").alias("out"), F.lit(False).alias("cls"), F.lit(0).alias("start"))
-
-    def step(acc, i):
-        c = ch(i)
-        in_cls = acc["cls"]
-        closes = F.instr(F.substring(p, i + 1, 64), "]") > 0
-        out_in = (F.when(c == "]", F.lit("]"))
-                  .when((c == "^") & (i == acc["start"] + 1), F.lit("^"))
-                  .when((c == "-") & (i > acc["start"] + 1) & (ch(i + 1) != "]") & (i < n), F.lit("-"))
-                  .otherwise(quote(c)))
-        out_out = (F.when((c == "[") & closes & (ch(i + 1) != "]"), F.lit("["))
-                   .when((c == "[") & closes & (ch(i + 1) == "]") & F.lit(False), F.lit("["))
-                   .when(c == "%", F.lit(".*")).when(c == "_", F.lit("."))
-                   .otherwise(quote(c)))
-        new_out = F.concat(acc["out"], F.when(in_cls, out_in).otherwise(out_out))
-        new_cls = F.when(in_cls, c != "]").otherwise((c == "[") & closes & (ch(i + 1) != "]"))
-        new_start = F.when(~in_cls & (c == "[") & closes, i).otherwise(acc["start"])
-        return F.struct(new_out.alias("out"), new_cls.alias("cls"), new_start.alias("start"))
-
-    body = F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init,
-                       lambda acc, i: F.when(i <= n, step(acc, i)).otherwise(acc))
-    return F.concat(F.lit("(?isu)"), body["out"])

@@ -9,13 +9,14 @@ Stages, in order:
    prune them until every parent exists, resolve their keys;
 5. link points, footprints and brands, and derive the searchable view.
 
-Each stage is checkpointed once in the shared checkpoint folder and reused by
-every later stage and query in the session, so recomputation after a lost
-executor starts from the last checkpoint rather than the raw extract.
+Each stage is written once as Parquet in the shared checkpoint folder. Later
+stages and queries of the session read back only the columns they need, and
+recomputation after a lost executor starts there rather than at the extract.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ from ..operators import dims as D
 from ..operators import hierarchy as H
 from ..operators import lines as L
 from ..operators import places as P
+from ..operators.audit import PRIMARY_KEYS, check_foreign_keys, check_primary_keys
 from ..session import materialize, scratch_path, work_partitions
-from ..sources.tables import (read_country_seed, read_place_extract, read_search_requests,
-                              read_tag_catalog)
+from ..sources.tables import read_country_seed, read_place_extract
 
 CATALOG_TABLES = [
     "category", "brand", "sub_category", "tag", "country", "location_name", "operation_hours",
@@ -219,13 +220,21 @@ class CatalogBuild:
 _BUILDS: dict = {}
 
 
+def _files_state(table: DataFrame) -> tuple:
+    """Changes when a file of the table is added, removed or rewritten."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first())
+
+
 def build_for(spark: SparkSession, tables_dir: str, brand_match: str = "name") -> CatalogBuild:
-    """The session's build over the tables in ``tables_dir`` (made once)."""
-    key = (id(spark), spark.sparkContext.applicationId, tables_dir, brand_match)
-    if key not in _BUILDS:
-        _BUILDS[key] = CatalogBuild(read_place_extract(spark, tables_dir),
-                                    read_country_seed(spark, tables_dir), brand_match)
-    return _BUILDS[key]
+    """The session's build over the tables in ``tables_dir``, made once for the
+    same files; a file that has come, gone or changed leads to a new build."""
+    extract, countries = read_place_extract(spark, tables_dir), read_country_seed(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, brand_match)
+    state = (_files_state(extract), _files_state(countries))
+    if key not in _BUILDS or _BUILDS[key][0] != state:
+        _BUILDS[key] = (state, CatalogBuild(extract, countries, brand_match))
+    return _BUILDS[key][1]
 
 
 def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
@@ -235,12 +244,12 @@ def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
     published. The place view is clustered by grid cell, then id, so Parquet
     row-group statistics prune cell and coordinate filters.
     """
-    from ..operators.audit import check_foreign_keys, check_primary_keys
     tables = build.tables()
     problems = check_primary_keys(tables).unionByName(check_foreign_keys(tables))
-    bad = problems.limit(20).collect()
-    if bad:
-        raise RuntimeError(f"catalog audit failed: {[tuple(r) for r in bad]}")
+    problems.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_key_problems")
+    bad = problems.sparkSession.read.parquet(f"{out.rstrip('/')}/_key_problems")
+    if count := bad.count():
+        raise RuntimeError(f"catalog audit failed: {count} problems in {out}/_key_problems, such as {bad.first()}")
     paths = {}
     for name, df in tables.items():
         path = f"{out.rstrip('/')}/{name}"
@@ -263,9 +272,22 @@ def write_clustered_view(view: DataFrame, path: str) -> None:
      .write.mode("errorifexists").parquet(path))
 
 
-def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_search_requests(spark, tables_dir)
+def store_catalog(build: CatalogBuild, folder: str) -> str:
+    """Store an audited catalog in ``folder`` as its newest version.
 
-
-def read_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_tag_catalog(spark, tables_dir)
+    The version is announced only after all its tables are written, so a load
+    that fails leaves the stored catalog as it was. Returns the version's path.
+    """
+    spark = build.spark
+    version = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    write_snapshot(build, version)
+    (spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("stored_at"))
+     .coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/_versions"))
+    return version
+
+
+def open_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of the newest catalog in ``folder``, its search view included."""
+    versions = spark.read.parquet(f"{folder.rstrip('/')}/_versions")
+    newest = versions.agg(F.max_by("version", "stored_at")).first()[0]
+    return {name: spark.read.parquet(f"{newest}/{name}") for name in [*PRIMARY_KEYS, "searchable_places"]}

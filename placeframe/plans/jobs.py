@@ -23,8 +23,8 @@ from ..operators import places as P
 from ..operators import search as S
 from ..operators.places import SEARCHABLE_COLUMNS
 from ..session import scratch_path
-from ..sources.tables import read_place_extract, read_search_requests, read_tag_catalog
-from .catalog import build_for
+from ..sources.tables import read_place_extract, read_search_requests, read_tag_catalog, stream_path
+from .catalog import build_for, open_catalog, store_catalog
 
 # Sample parameters of the documented search calls.
 SAMPLE_POLYGON = ("POLYGON ((-112.1345 33.5672, -112.1345 33.5690, -112.1325 33.5690, "
@@ -33,6 +33,7 @@ SAMPLE_CENTRE = (33.503145, -112.14341)
 SAMPLE_RADIUS_KM = 1.2
 SAMPLE_COUNTRY, SAMPLE_REGION, SAMPLE_CATEGORY, SAMPLE_CITY = 2, 3, 1, 5
 SAMPLE_NAME = "gr_nd"
+SAMPLE_CRITERIA = '{"country":2,"latitude":33.568018,"longitude":-112.133493,"radius":1.2}'
 
 
 def _b(spark, tables_dir):
@@ -67,11 +68,6 @@ def parse_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.parse_footprints(read_place_extract(spark, tables_dir))
 
 
-def accepted_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """extract_file, line_no, id, accepted, reason for every distinct line."""
-    return _b(spark, tables_dir).assessed.select("extract_file", "line_no", "id", "accepted", "reason")
-
-
 def orphan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.orphan_lines(_b(spark, tables_dir).accepted)
 
@@ -340,7 +336,7 @@ def export_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("cell", F.struct("cell_x", "cell_y"))
     docs = E.collections_by(feats, view.select(F.struct("cell_x", "cell_y").alias("cell")), "cell")
     docs = docs.select(F.concat(F.lit('{"cell":'), F.to_json("cell"), F.lit(","),
-                                F.substring("doc", 2, 1 << 30)).alias("doc"))
+                                F.substr("doc", F.lit(2))).alias("doc"))
     path = E.write_gzip_text(docs, "doc", scratch_path(spark, "cells-geojson"))
     return spark.read.text(path).select(F.col("value").alias("doc"))
 
@@ -392,6 +388,18 @@ def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, rows bigint, path string")
 
 
+def search_stored_catalog(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                          criteria: str = SAMPLE_CRITERIA) -> DataFrame:
+    """Stores the catalog in ``folder``, opens it again and searches it alone.
+
+    A later session needs only ``open_catalog`` and ``search``; the answer then
+    depends on the folder and not on the extract.
+    """
+    folder = folder or scratch_path(spark, "stored-catalog")
+    store_catalog(_b(spark, tables_dir), folder)
+    return S.search(open_catalog(spark, folder)["searchable_places"], criteria).select(*SEARCHABLE_COLUMNS)
+
+
 def load_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and places surviving each load stage, also written as a table."""
     counts = _b(spark, tables_dir).stage_counts()
@@ -415,7 +423,7 @@ def stream_ingest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the final assessment of every distinct line."""
     from ..streaming.ingest import ingest_result, start_ingest
     out = scratch_path(spark, "intake")
-    q = start_ingest(spark, tables_dir, out, file_glob="place_extract.parquet")
+    q = start_ingest(spark, stream_path(f"{tables_dir}/place_extract.parquet"), out)
     q.awaitTermination()
     return ingest_result(spark, out)
 
@@ -424,7 +432,8 @@ def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the request log through the answering job; returns matches."""
     from ..streaming.requests import answered_matches, start_answering
     out = scratch_path(spark, "answers")
-    q = start_answering(spark, tables_dir, _view(spark, tables_dir), out, file_glob="search_requests.parquet")
+    q = start_answering(spark, stream_path(f"{tables_dir}/search_requests.parquet"),
+                        _view(spark, tables_dir), out)
     q.awaitTermination()
     return answered_matches(spark, out)
 

@@ -74,3 +74,13 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(path))
+
+
+def stream_path(table: str) -> str:
+    """A path under which a stream reads a table, be it one file or a folder.
+
+    Streams take a plain path for a folder, so the last letter is written as a
+    pattern that only it matches.
+    """
+    table = table.rstrip("/")
+    return f"{table[:-1]}[{table[-1]}]"
