@@ -61,7 +61,7 @@ def text_column(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
         for batch in batches:
             yield pa.concat_arrays([work(piece) for piece in pieces(batch)] or [work(batch)])
 
-    return F.arrow_udf(run, returns)
+    return lambda column: F.arrow_udf(run, returns)(column)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes | None]:
