@@ -45,11 +45,11 @@ def distinct_lines(extract: DataFrame) -> DataFrame:
     """One row per line; copies of a line are identical.
 
     The dedup shuffles once on the line key into a fixed number of partitions
-    (the session's shuffle partitions, capped at the cluster's parallelism),
+    (by the size of the extract's files, at least one per core),
     which the footprint checks then reuse; a fixed count keeps the CPU-heavy
     checks spread over all tasks instead of coalescing them into one.
     """
-    n = work_partitions(extract.sparkSession)
+    n = work_partitions(extract.sparkSession, extract)
     return extract.repartition(n, *LINE_KEY).dropDuplicates(LINE_KEY)
 
 

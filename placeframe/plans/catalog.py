@@ -265,9 +265,9 @@ def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
 
 
 def write_clustered_view(view: DataFrame, path: str) -> None:
-    """Range-partition by cell and sort by cell then id before writing."""
+    """Range-partition and sort by cell, then id, so a crowded cell spans files."""
     n = work_partitions(view.sparkSession)
-    (view.repartitionByRange(n, "cell_x", "cell_y")
+    (view.repartitionByRange(n, "cell_x", "cell_y", "id")
      .sortWithinPartitions("cell_x", "cell_y", "id")
      .write.mode("errorifexists").parquet(path))
 

@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: File bytes per partition where a table is repartitioned as a whole.
+PARTITION_BYTES = 128 << 20
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "placeframe", driver_memory: str = "8g") -> SparkSession:
     """A session with the recommended settings and the web UI off."""
@@ -82,9 +86,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def work_partitions(spark: SparkSession) -> int:
-    """Partition count for explicit repartitions: the session's shuffle
-    partitions, but no more than the cluster's parallelism, so small inputs
-    do not become hundreds of near-empty tasks."""
+def work_partitions(spark: SparkSession, scanned: DataFrame | None = None) -> int:
+    """Partition count for explicit repartitions.
+
+    The session's shuffle partitions, but no more than the cluster's
+    parallelism, so small inputs do not become hundreds of near-empty tasks. A
+    table read from files gets more if its size asks for it.
+    """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    least = max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    if scanned is None:
+        return least
+    size = scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(least, -(-size // PARTITION_BYTES)) if scanned.inputFiles() else least
