@@ -8,7 +8,7 @@ delivered very often never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold, split_list
@@ -49,7 +49,10 @@ def merge_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def changed_places(lines: DataFrame) -> DataFrame:
-    """Ids delivered with at least two different versions of their content."""
+    """Ids delivered with at least two different versions of their content.
+
+    ``lines`` carry the delivered text, so '33.5' and '33.50' are two versions.
+    """
     keyed = lines.withColumn("key", fold(F.col("id")))
     versions = (keyed.select("key", *CONTENT_FIELDS).dropDuplicates()
                 .groupBy("key").agg(F.count(F.lit(1)).alias("versions")))
@@ -60,6 +63,29 @@ def changed_places(lines: DataFrame) -> DataFrame:
             .select("id", F.col("versions").cast("bigint"), F.col("files").cast("bigint")))
 
 
+def place_history(lines: DataFrame) -> DataFrame:
+    """Every version of each place with the period in which it was valid.
+
+    ``lines`` carry the delivered text. Of an id's lines with the same capture
+    time the last counts; a line equal to the one before it starts no version.
+    Only a digest of the content is shuffled.
+    """
+    content = F.sha2(F.to_json(F.struct(*CONTENT_FIELDS), {"ignoreNullFields": "false"}), 256)
+    captures = (lines.select(fold(F.col("id")).alias("key"), F.rtrim(F.col("id")).alias("id"), "extracted_at",
+                             "extract_file", "line_no", content.alias("content"))
+                .groupBy("key", "extracted_at")
+                .agg(F.min("id").alias("id"), F.max(F.struct("extract_file", "line_no", "content")).alias("last")))
+    whole = Window.partitionBy("key")
+    in_time = whole.orderBy("extracted_at")
+    versions = (captures
+                .withColumn("id", F.min("id").over(whole))
+                .withColumn("before", F.lag("last.content").over(in_time))
+                .filter(F.col("before").isNull() | (F.col("before") != F.col("last.content"))))
+    return versions.select("id", F.col("extracted_at").alias("valid_from"),
+                           F.lead("extracted_at").over(in_time).alias("valid_to"),
+                           "last.extract_file", "last.line_no")
+
+
 def conflicting_place_ids(lines: DataFrame) -> DataFrame:
     """Ids whose accepted lines carry more than one distinct point."""
     keyed = lines.withColumn("key", fold(F.col("id")))

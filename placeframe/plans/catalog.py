@@ -29,7 +29,7 @@ from ..operators import lines as L
 from ..operators import places as P
 from ..operators.audit import PRIMARY_KEYS, check_foreign_keys, check_primary_keys
 from ..session import materialize, scratch_path, work_partitions
-from ..sources.tables import read_country_seed, read_place_extract
+from ..sources.tables import read_country_seed, read_extract_csv, read_place_extract
 
 CATALOG_TABLES = [
     "category", "brand", "sub_category", "tag", "country", "location_name", "operation_hours",
@@ -54,10 +54,15 @@ class CatalogBuild:
         """Every distinct line with accepted, reason and parsed footprint."""
         return materialize(L.assess_lines(self.extract).drop("polygons"))
 
+    @property
+    def delivered(self) -> DataFrame:
+        """Accepted lines with their fields as delivered."""
+        return self.assessed.filter("accepted")
+
     @cached_property
     def accepted(self) -> DataFrame:
         """Typed accepted lines: empty text null, coordinates decimal(18,6)."""
-        return materialize(L.typed_fields(self.assessed.filter(F.col("accepted"))))
+        return materialize(L.typed_fields(self.delivered))
 
     # 2. dimensions ----------------------------------------------------------
     @cached_property
@@ -200,6 +205,11 @@ class CatalogBuild:
             "category_tag": self.category_tag.select("category_id", "tag_id"),
         }
 
+    def pruning_rounds(self) -> DataFrame:
+        """Lines (for footprints) and places that each pruning round removed."""
+        rows = [("lines", *r) for r in self.prune_report] + [("places", *r) for r in self.location_prune_report]
+        return self.spark.createDataFrame(rows, "pruned string, round int, removed bigint").coalesce(1)
+
     def stage_counts(self) -> DataFrame:
         """Lines and places surviving each stage of the load."""
         assessed = self.assessed.groupBy("accepted").count().collect()
@@ -242,7 +252,9 @@ def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
 
     Raises when a key audit finds a violation, so a broken catalog is never
     published. The place view is clustered by grid cell, then id, so Parquet
-    row-group statistics prune cell and coordinate filters.
+    row-group statistics prune cell and coordinate filters. Tables named with
+    an underscore report on the load: key problems, rejected lines with their
+    reasons, pruning rounds and stage counts.
     """
     tables = build.tables()
     problems = check_primary_keys(tables).unionByName(check_foreign_keys(tables))
@@ -258,6 +270,9 @@ def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
     view_path = f"{out.rstrip('/')}/searchable_places"
     write_clustered_view(build.searchable, view_path)
     paths["searchable_places"] = view_path
+    rejected = build.assessed.filter("not accepted").select(*L.LINE_KEY, "reason")
+    rejected.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_rejected_lines")
+    build.pruning_rounds().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_pruning_rounds")
     counts_path = f"{out.rstrip('/')}/_load_stage_counts"
     build.stage_counts().coalesce(1).write.mode("errorifexists").parquet(counts_path)
     paths["_load_stage_counts"] = counts_path
@@ -291,3 +306,11 @@ def open_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     versions = spark.read.parquet(f"{folder.rstrip('/')}/_versions")
     newest = versions.agg(F.max_by("version", "stored_at")).first()[0]
     return {name: spark.read.parquet(f"{newest}/{name}") for name in [*PRIMARY_KEYS, "searchable_places"]}
+
+
+def load_csv_catalog(spark: SparkSession, csv_folder: str, country_seed: DataFrame, folder: str) -> DataFrame:
+    """Load delivered CSV files, store the catalog in ``folder`` and return its
+    searchable places. A place's latest line is the last one of the file whose
+    name sorts last."""
+    store_catalog(CatalogBuild(read_extract_csv(spark, csv_folder), country_seed), folder)
+    return open_catalog(spark, folder)["searchable_places"].select(*P.SEARCHABLE_COLUMNS)

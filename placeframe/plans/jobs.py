@@ -93,7 +93,12 @@ def current_place_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.changed_places(_b(spark, tables_dir).accepted)
+    return P.changed_places(_b(spark, tables_dir).delivered)
+
+
+def place_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each place with their periods, to see the catalog as of any date."""
+    return P.place_history(_b(spark, tables_dir).delivered)
 
 
 def uneven_brand_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

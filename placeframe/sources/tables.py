@@ -6,7 +6,8 @@ fails loudly instead of shifting columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The delivered place fields, all text as delivered, in file order.
@@ -65,15 +66,41 @@ def read_tag_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivered CSV extract by position: quoted UTF-8 with a header.
+    """Delivered CSV files as extract lines: quoted UTF-8 with a header.
 
-    Quotes inside fields are doubled, so the escape is the quote itself.
+    ``line_no`` is the record's number within its file, the header being 1.
+    There is no capture time. Fields may hold line breaks, yet large files are
+    read in blocks: a line starts a record when the quotes before it are even,
+    which running counts within blocks and over blocks tell.
     """
-    return (spark.read.schema(CSV_SCHEMA)
-            .option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST").csv(path))
+    block, file = ["extract_file", "block"], "extract_file"
+    text = (spark.read.option("lineSep", "\n").text(path)
+            .select(F.col("_metadata.file_name").alias(file), F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("at"), "value",
+                    (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes")))
+    before = Window.partitionBy(*block).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*block).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # Whether a line starts a record depends on the quotes of earlier blocks,
+    # so both cases are counted until those are known.
+    lines = text.withColumn("odd", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+    lines = (lines.withColumn("even_starts", F.sum(1 - F.col("odd")).over(upto))
+             .withColumn("odd_starts", F.sum("odd").over(upto)))
+    blocks = (lines.groupBy(*block)
+              .agg(F.sum("quotes").alias("quotes"), F.max("even_starts").alias("even"), F.max("odd_starts").alias("odd"))
+              .withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+              .withColumn("starts", F.when(F.col("open") == 0, F.col("even")).otherwise(F.col("odd")))
+              .select(*block, "open", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("records")))
+    numbered = lines.join(blocks, block).withColumn("line_no", F.col("records") + F.when(
+        F.col("open") == 0, F.col("even_starts")).otherwise(F.col("odd_starts")))
+    parts = F.sort_array(F.collect_list(F.struct("block", "at", "value")))
+    records = (numbered.filter("line_no > 1").groupBy(file, "line_no")
+               .agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record")))
+    fields = F.from_csv(F.regexp_replace("record", r"\r\z", ""), F.lit(CSV_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")), {
+        "quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    return (records.withColumn("fields", fields)
+            .select("fields.*", file, "line_no", F.lit(None).cast("timestamp").alias("extracted_at")))
 
 
 def stream_path(table: str) -> str:

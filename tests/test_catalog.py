@@ -146,3 +146,21 @@ def test_load_is_repeatable(spark, small_dir):
     other = CatalogBuild(read_place_extract(spark, small_dir).repartition(7),
                          read_country_seed(spark, small_dir)).location_name.select("id", "name")
     assert {tuple(r) for r in one.collect()} == {tuple(r) for r in other.collect()}
+
+
+def test_place_history_and_changes(spark):
+    """Made-up deliveries: late lines, returns to earlier text, equal times."""
+    def day(n):
+        return datetime(2026, 3, n)
+    lines = make_lines(spark, [
+        {"id": "a", "extracted_at": day(1), "brand": None},                    # 2
+        {"id": "A ", "extracted_at": day(3), "brand": "X"},                    # 3
+        {"id": "a", "extracted_at": day(2), "brand": None},                    # 4: as line 2
+        {"id": "a", "extracted_at": day(4), "brand": None},                    # 5: back again
+        {"id": "b", "extracted_at": day(1), "latitude": "33.5"},               # 6: outdone by 7
+        {"id": "b", "extracted_at": day(1), "latitude": "33.50"},              # 7
+    ])
+    got = {(r.id, r.valid_from, r.valid_to, r.line_no) for r in P.place_history(lines).collect()}
+    assert got == {("A", day(1), day(3), 2), ("A", day(3), day(4), 3), ("A", day(4), None, 5),
+                   ("b", day(1), None, 7)}
+    assert {tuple(r) for r in P.changed_places(lines).collect()} == {("A", 2, 1), ("b", 2, 1)}

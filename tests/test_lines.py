@@ -161,8 +161,31 @@ def test_csv_round_trip_is_exact(spark, small_dir):
     (lines.write.option("header", True).option("quote", '"').option("escape", '"')
      .option("quoteAll", True).option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    back = read_extract_csv(spark, path)
+    back = read_extract_csv(spark, path).select(*PLACE_FIELDS)
     def norm(rows):
         return sorted(tuple("" if v is None else v for v in r) for r in rows)
     # Empty and missing text both mean "no value" in the extract.
     assert norm(back.collect()) == norm(lines.collect())
+
+
+def test_csv_records_keep_text_and_numbers_over_small_blocks(spark):
+    """Made-up fields with breaks, quotes and outer spaces, in blocks of 64 bytes."""
+    import csv
+    import tempfile
+    from placeframe.sources.tables import PLACE_FIELDS, read_extract_csv
+
+    texts = ["plain", " outer ", 'say "hi"', "a,b", "two\nlines", "\r\nfirst\n\n", "Zürich ☕", '"', None]
+    rows = [[f"p{i}"] + [texts[(i + k) % len(texts)] for k in range(len(PLACE_FIELDS) - 1)] for i in range(40)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, part, end in (("a.csv", rows[:25], "\n"), ("b.csv", rows[25:], "\r\n")):
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as f:
+            csv.writer(f, lineterminator=end).writerows([PLACE_FIELDS, *part])
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        got = read_extract_csv(spark, folder).orderBy("extract_file", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert [list(r)[:len(PLACE_FIELDS)] for r in got] == rows
+    assert [(r.extract_file, r.line_no) for r in got] == (
+        [("a.csv", i + 2) for i in range(25)] + [("b.csv", i + 2) for i in range(15)])
