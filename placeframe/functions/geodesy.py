@@ -2,7 +2,8 @@
 
 Distances are geodesics on the WGS 84 ellipsoid computed with Vincenty's
 inverse method. The iteration runs inside ``aggregate`` so each row is solved
-JVM-side; a spherical formula would be off by up to 0.5%.
+JVM-side; a spherical formula would be off by up to 0.5%. Where the method does
+not converge, close to the antipode, the way is found in two halves.
 """
 
 from __future__ import annotations
@@ -61,8 +62,30 @@ def _sigma_terms(g: Column, lam: Column, body) -> Column:
     return let(F.struct(F.sin(lam).alias("sl"), F.cos(lam).alias("cl")), with_trig)
 
 
+# Beyond this distance on the mean sphere (175 degrees) the way is halved.
+FAR_METRES = math.radians(175) * 6371008.8
+
+
 def geodesic_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Geodesic distance in metres between two points given in degrees."""
+    far = spherical_distance(lat1, lon1, lat2, lon2) > FAR_METRES
+    return F.when(far, _distance_in_halves(lat1, lon1, lat2, lon2)).otherwise(_vincenty(lat1, lon1, lat2, lon2))
+
+
+def _distance_in_halves(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """The shortest way over points a quarter turn from the first, in 180
+    directions; the step between directions costs less than 1e-5 of the length."""
+    def over(step):
+        course = F.radians(step * 2.0)
+        sin_mid = F.cos(_rad(lat1)) * F.cos(course)
+        turn = F.atan2(F.sin(course) * F.cos(_rad(lat1)), -F.sin(_rad(lat1)) * sin_mid)
+        middle = F.struct(F.degrees(F.asin(sin_mid)).alias("lat"), (lon1.cast("double") + F.degrees(turn)).alias("lon"))
+        return let(middle, lambda m: _vincenty(lat1, lon1, m["lat"], m["lon"]) + _vincenty(m["lat"], m["lon"], lat2, lon2))
+
+    return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(179)), over))
+
+
+def _vincenty(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     f = WGS84_F
     u1 = F.atan(F.lit(1 - f) * F.tan(_rad(lat1)))
     u2 = F.atan(F.lit(1 - f) * F.tan(_rad(lat2)))
@@ -161,3 +184,25 @@ def within_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column, metr
     return (F.when(s <= m * F.lit(1 - SPHERE_BAND), F.lit(True))
             .when(s >= m * F.lit(1 + SPHERE_BAND), F.lit(False))
             .otherwise(geodesic_distance(lat1, lon1, lat2, lon2) <= m))
+
+
+def earth_position(lat: Column, lon: Column) -> Column:
+    """Place on the ellipsoid as struct(x, y, z) in metres from the earth's centre."""
+    e2 = WGS84_F * (2 - WGS84_F)
+    phi, lam = _rad(lat), _rad(lon)
+    n = F.lit(WGS84_A) / F.sqrt(1 - e2 * F.sin(phi) ** 2)
+    return F.struct((n * F.cos(phi) * F.cos(lam)).alias("x"), (n * F.cos(phi) * F.sin(lam)).alias("y"),
+                    (n * (1 - e2) * F.sin(phi)).alias("z"))
+
+
+def approximate_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Lambert's formula: metres on the ellipsoid without iteration, off by about
+    1e-6 (more towards the antipode); for ranking pairs of different points."""
+    b1, b2 = (F.atan((1 - WGS84_F) * F.tan(_rad(lat))) for lat in (lat1, lat2))
+    h = F.sin((b2 - b1) / 2) ** 2 + F.cos(b1) * F.cos(b2) * F.sin((_rad(lon2) - _rad(lon1)) / 2) ** 2
+    h = F.least(h, F.lit(1 - 1e-12))
+    angle = 2 * F.asin(F.sqrt(h))
+    p, q = (b1 + b2) / 2, (b2 - b1) / 2
+    along = (angle - F.sin(angle)) * (F.sin(p) * F.cos(q)) ** 2 / (1 - h)
+    across = (angle + F.sin(angle)) * (F.cos(p) * F.sin(q)) ** 2 / h
+    return WGS84_A * (angle - WGS84_F / 2 * (along + across))

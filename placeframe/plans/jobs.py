@@ -19,6 +19,7 @@ from ..operators import dims as D
 from ..operators import export as E
 from ..operators import hierarchy as H
 from ..operators import lines as L
+from ..operators import neighbours as N
 from ..operators import places as P
 from ..operators import search as S
 from ..operators.places import SEARCHABLE_COLUMNS
@@ -210,6 +211,16 @@ def distance_to_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.select(F.rtrim(F.col("id")).alias("id"), d.alias("distance_m"))
 
 
+def nearest_competitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other place of the same category for every searchable place."""
+    return N.nearest_of_kind(_view(spark, tables_dir), "category")
+
+
+def enclosing_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place whose footprint most closely surrounds each place: a likely parent."""
+    return N.enclosing_places(_view(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- searches
 
 def _view(spark, tables_dir):
