@@ -24,7 +24,7 @@ from ..functions.geodesy import (CELLS_PER_DEGREE, DEFAULT_LAT, DEFAULT_LON, DEF
 from ..functions.spherical import in_region, inside_by_bands, lat_padding_deg, ring_frame
 from ..functions.text import like_regex_column, like_to_regex
 from ..functions.wkt import parse_polygons
-from ..session import materialize
+from ..session import materialize, work_partitions
 
 # ---------------------------------------------------------------- one search
 
@@ -366,16 +366,14 @@ def polygon_pairs(searches: DataFrame, places: DataFrame, key: str, orientation:
     return pairs
 
 
-SALT_BUCKETS = 64
-
-
 def _salted_product(searches: DataFrame, places: DataFrame) -> DataFrame:
     """Pairs every search with every place for searches whose answer is most
     of the table. Places keep their partitioning by a hash bucket and each
     search is replicated once per bucket, so the work spreads over buckets
-    instead of landing in one task."""
-    s = searches.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("_b"))
-    p = places.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(SALT_BUCKETS)))
+    instead of landing in one task. The places' size sets their number."""
+    buckets = work_partitions(places.sparkSession, places)
+    s = searches.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
+    p = places.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(buckets)))
     return s.join(p, "_b").drop("_b")
 
 

@@ -89,17 +89,22 @@ class CatalogBuild:
     def country(self) -> DataFrame:
         return D.dim_country(self.country_seed)
 
+    @cached_property
+    def areas(self) -> DataFrame:
+        """Distinct areas of the lines: few rows, however crowded a city is."""
+        return materialize(self.accepted.select("country_code", "region", "city", "postal_code").distinct())
+
     @cached_property
     def region(self) -> DataFrame:
-        return D.dim_region(self.accepted, self.country)
+        return D.dim_region(self.areas, self.country)
 
     @cached_property
     def city(self) -> DataFrame:
-        return D.dim_city(self.accepted, self.country, self.region)
+        return D.dim_city(self.areas, self.country, self.region)
 
     @cached_property
     def postal_code(self) -> DataFrame:
-        return D.dim_postal_code(self.accepted, self.country, self.region, self.city)
+        return D.dim_postal_code(self.areas, self.country, self.region, self.city)
 
     @cached_property
     def location_name(self) -> DataFrame:

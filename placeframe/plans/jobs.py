@@ -23,7 +23,7 @@ from ..operators import neighbours as N
 from ..operators import places as P
 from ..operators import search as S
 from ..operators.places import SEARCHABLE_COLUMNS
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.tables import read_place_extract, read_search_requests, read_tag_catalog, stream_path
 from .catalog import build_for, open_catalog, store_catalog
 
@@ -57,7 +57,10 @@ def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def footprint_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.footprint_validity(read_place_extract(spark, tables_dir))
+    """Validity of every footprint; unreadable ones are also written apart."""
+    checked = materialize(L.footprint_validity(read_place_extract(spark, tables_dir)))
+    checked.filter("not readable").write.parquet(scratch_path(spark, "unreadable-footprints"))
+    return checked
 
 
 def drop_invalid_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,9 +169,10 @@ def dim_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Existing tag table plus the extract's new tags (insert-if-absent)."""
+    """Existing tag table plus the extract's new tags (insert-if-absent), written
+    as a new version of the table."""
     b = _b(spark, tables_dir)
-    return D.append_new(read_tag_catalog(spark, tables_dir), D.tag_groups(b.accepted))
+    return materialize(D.append_new(read_tag_catalog(spark, tables_dir), D.tag_groups(b.accepted)))
 
 
 # ----------------------------------------------------------------- places
@@ -309,7 +313,6 @@ def batch_attribute_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _batch_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to the whole request log, computed once per session and load."""
     from ..plans.batch import answer_requests
-    from ..session import materialize
     b = _b(spark, tables_dir)
     if getattr(b, "answers", None) is None:
         b.answers = materialize(answer_requests(read_search_requests(spark, tables_dir), b.searchable))
@@ -455,11 +458,11 @@ def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_extract_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies extract files in delivery order to a catalog seeded with the
-    existing tag table; returns what each file changed."""
-    from .incremental import apply_files
+    """What each extract file changes in a catalog that holds the existing tags,
+    when the files are applied in delivery order."""
+    from .incremental import changes_by_file
     b = _b(spark, tables_dir)
-    return apply_files(b.accepted, read_tag_catalog(spark, tables_dir))
+    return changes_by_file(b.accepted, read_tag_catalog(spark, tables_dir))
 
 
 def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,4 +471,4 @@ def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     hemisphere ('polygon'). Written apart from the answers."""
     from .batch import unanswerable
     reqs = read_search_requests(spark, tables_dir)
-    return C.criteria_errors(C.parse_criteria(reqs)).unionByName(unanswerable(reqs))
+    return materialize(C.criteria_errors(C.parse_criteria(reqs)).unionByName(unanswerable(reqs)))

@@ -164,3 +164,20 @@ def test_place_history_and_changes(spark):
     assert got == {("A", day(1), day(3), 2), ("A", day(3), day(4), 3), ("A", day(4), None, 5),
                    ("b", day(1), None, 7)}
     assert {tuple(r) for r in P.changed_places(lines).collect()} == {("A", 2, 1), ("b", 2, 1)}
+
+
+def test_changes_by_file(spark):
+    """Made-up files: a late older line and an equal line replace nothing."""
+    from placeframe.plans.incremental import changes_by_file
+
+    def line(file, place, month, **fields):
+        return {"extract_file": file, "id": place, "extracted_at": datetime(2026, month, 1), **fields}
+    lines = make_lines(spark, [
+        line("f1", "a", 2, category_tags="Old,New"), line("f1", "b", 2), line("f1", "c", 2),
+        line("f2", "A ", 3, category_tags="new ,Newer", top_category="Bar"),   # replaced
+        line("f2", "b", 3), line("f2", "c", 1, brand="older"), line("f2", "d", 3),
+        line("f3", "d", 3),
+    ])
+    tags = spark.createDataFrame([(7, "OLD")], "id bigint, name string")
+    assert {tuple(r) for r in changes_by_file(lines, tags).collect()} == {
+        ("f1", 1, 1, 3, 0), ("f2", 1, 1, 1, 1), ("f3", 0, 0, 0, 0)}
