@@ -10,10 +10,13 @@ public queries select the catalog columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import count_commas, fold, split_list
+from ..session import materialize
 from .ids import number_rows
 
 
@@ -77,6 +80,20 @@ def append_new(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.select("id", "name").unionByName(numbered.select("id", "name"))
 
 
+def continue_ids(existing: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """Insert-if-absent for any dimension: ``existing`` rows stay as they are.
+
+    Rows of ``fresh`` whose ``keys`` are new get ids above the largest existing
+    one, in the order of their own ids. Null keys are equal to each other.
+    """
+    known = existing.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    absent = fresh.join(known, same, "left_anti").withColumnRenamed("id", "_order")
+    top = existing.agg(F.max("id").alias("m")).first()["m"] or 0
+    added = number_rows(absent, [F.col("_order")]).withColumn("id", F.col("id") + F.lit(int(top)))
+    return materialize(existing.select(fresh.columns).unionByName(added.select(fresh.columns)))
+
+
 def dim_country(seed: DataFrame) -> DataFrame:
     """id, name, code, language, k: the seeded countries, by upper-case code."""
     return (number_rows(seed.withColumn("_u", F.upper(F.col("code"))), [F.col("_u")])

@@ -12,6 +12,9 @@ Stages, in order:
 Each stage is written once as Parquet in the shared checkpoint folder. Later
 stages and queries of the session read back only the columns they need, and
 recomputation after a lost executor starts there rather than at the extract.
+
+A build may continue an earlier catalog. It then judges only lines that the
+catalog has not seen, and whatever has an id there keeps it.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geodesy import cell_x, cell_y
+from ..functions.text import fold
 from ..operators import dims as D
 from ..operators import hierarchy as H
 from ..operators import lines as L
@@ -36,23 +41,43 @@ CATALOG_TABLES = [
     "geometry_type", "wkt", "region", "city", "postal_code", "location", "location_brand",
     "geometry", "category_tag",
 ]
+#: Column whose folded text tells the members of a dimension apart.
+NAME_COLUMNS = {
+    "category": "name", "sub_category": "name", "tag": "name", "country": "code", "location_name": "name",
+    "operation_hours": "value", "geometry_type": "name", "region": "name", "city": "name", "postal_code": "code",
+    "geometry": "location_id",
+}
 
 
 class CatalogBuild:
     """Lazily built, checkpointed stages of one load."""
 
-    def __init__(self, extract: DataFrame, country_seed: DataFrame, brand_match: str = "name"):
+    def __init__(self, extract: DataFrame, country_seed: DataFrame, brand_match: str = "name",
+                 earlier: dict[str, DataFrame] | None = None):
+        """``earlier`` holds the tables of the catalog to continue, or some of them."""
         self.extract = extract
         self.country_seed = country_seed
         self.brand_match = brand_match
         self.spark = extract.sparkSession
         self.answers = None
+        self.earlier = earlier or {}
+
+    def _continued(self, name: str, fresh: DataFrame, *within: str) -> DataFrame:
+        """``fresh`` with the ids of the earlier catalog, whose members all stay."""
+        if name not in self.earlier:
+            return fresh
+        existing = self.earlier[name].withColumn("k", fold(F.col(NAME_COLUMNS[name])))
+        return D.continue_ids(existing, fresh, [*within, "k"])
 
     # 1. lines -------------------------------------------------------------
     @cached_property
     def assessed(self) -> DataFrame:
-        """Every distinct line with accepted, reason and parsed footprint."""
-        return materialize(L.assess_lines(self.extract).drop("polygons"))
+        """Every distinct new line with accepted and reason."""
+        lines = self.extract
+        for seen in ("_lines", "_rejected_lines"):
+            if seen in self.earlier:
+                lines = lines.join(self.earlier[seen].select(*L.LINE_KEY), L.LINE_KEY, "left_anti")
+        return materialize(L.assess_lines(lines).drop("polygons"))
 
     @property
     def delivered(self) -> DataFrame:
@@ -60,59 +85,81 @@ class CatalogBuild:
         return self.assessed.filter("accepted")
 
     @cached_property
-    def accepted(self) -> DataFrame:
-        """Typed accepted lines: empty text null, coordinates decimal(18,6)."""
+    def incoming(self) -> DataFrame:
+        """Typed accepted lines that are new: empty text null, coordinates decimal(18,6)."""
         return materialize(L.typed_fields(self.delivered))
 
+    @property
+    def accepted(self) -> DataFrame:
+        """Typed accepted lines, those of the earlier catalog included."""
+        return self.earlier["_lines"].unionByName(self.incoming) if "_lines" in self.earlier else self.incoming
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Rejected lines with their reason, those of the earlier catalog included."""
+        new = self.assessed.filter("not accepted").select(*L.LINE_KEY, "reason")
+        return self.earlier["_rejected_lines"].unionByName(new) if "_rejected_lines" in self.earlier else new
+
     # 2. dimensions ----------------------------------------------------------
     @cached_property
     def category(self) -> DataFrame:
-        return D.dim_category(self.accepted)
+        return self._continued("category", D.dim_category(self.incoming))
 
     @cached_property
     def sub_category(self) -> DataFrame:
-        return D.dim_sub_category(self.accepted, self.category)
+        return self._continued("sub_category", D.dim_sub_category(self.incoming, self.category), "category_id")
 
     @cached_property
     def tag(self) -> DataFrame:
-        return D.dim_tag(self.accepted)
+        return self._continued("tag", D.dim_tag(self.incoming))
 
     @cached_property
     def category_tag(self) -> DataFrame:
-        return materialize(D.bridge_category_tag(self.accepted, self.category, self.tag))
+        links = D.bridge_category_tag(self.incoming, self.category, self.tag)
+        if "category_tag" in self.earlier:
+            links = self.earlier["category_tag"].unionByName(links).distinct()
+        return materialize(links)
 
     @cached_property
     def brand(self) -> DataFrame:
-        return materialize(D.dim_brand(self.accepted))
+        brands = D.dim_brand(self.incoming)
+        if "brand" in self.earlier:
+            known = self.earlier["brand"]
+            brands = known.unionByName(brands.join(known, "id", "left_anti"))
+        return materialize(brands)
 
     @cached_property
     def country(self) -> DataFrame:
-        return D.dim_country(self.country_seed)
+        return self._continued("country", D.dim_country(self.country_seed))
 
     @cached_property
     def areas(self) -> DataFrame:
-        """Distinct areas of the lines: few rows, however crowded a city is."""
+        """Distinct areas of the lines: few rows, however crowded a city is.
+
+        Earlier lines count too, for their country may have been seeded since.
+        """
         return materialize(self.accepted.select("country_code", "region", "city", "postal_code").distinct())
 
     @cached_property
     def region(self) -> DataFrame:
-        return D.dim_region(self.areas, self.country)
+        return self._continued("region", D.dim_region(self.areas, self.country), "country_id")
 
     @cached_property
     def city(self) -> DataFrame:
-        return D.dim_city(self.areas, self.country, self.region)
+        return self._continued("city", D.dim_city(self.areas, self.country, self.region), "region_id")
 
     @cached_property
     def postal_code(self) -> DataFrame:
-        return D.dim_postal_code(self.areas, self.country, self.region, self.city)
+        codes = D.dim_postal_code(self.areas, self.country, self.region, self.city)
+        return self._continued("postal_code", codes, "city_id")
 
     @cached_property
     def location_name(self) -> DataFrame:
-        return D.dim_location_name(self.accepted)
+        return self._continued("location_name", D.dim_location_name(self.incoming))
 
     @cached_property
     def operation_hours(self) -> DataFrame:
-        return D.dim_operation_hours(self.accepted)
+        return self._continued("operation_hours", D.dim_operation_hours(self.incoming))
 
     # 3. pruning -------------------------------------------------------------
     @cached_property
@@ -130,11 +177,14 @@ class CatalogBuild:
 
     @cached_property
     def geometry_type(self) -> DataFrame:
-        return D.dim_geometry_type(self.pruned)
+        return self._continued("geometry_type", D.dim_geometry_type(self.pruned))
 
     @cached_property
     def wkt(self) -> DataFrame:
-        return D.dim_wkt(self.pruned, self.geometry_type)
+        footprints = D.dim_wkt(self.pruned, self.geometry_type)
+        if "wkt" in self.earlier:
+            return D.continue_ids(self.earlier["wkt"], footprints, ["geometry_type_id", "value"])
+        return footprints
 
     # 4. places --------------------------------------------------------------
     @cached_property
@@ -168,7 +218,11 @@ class CatalogBuild:
     # 5. points, brands and the view ------------------------------------------
     @cached_property
     def geometry(self) -> DataFrame:
-        return P.build_geometry(self.members, self.dims)
+        points = P.build_geometry(self.members, self.dims)
+        if "geometry" not in self.earlier:
+            return points
+        points = points.withColumn("k", fold(F.col("location_id")))
+        return points.drop("id").join(self._continued("geometry", points.select("id", "k")), "k").drop("k")
 
     @cached_property
     def location_brand(self) -> DataFrame:
@@ -217,9 +271,7 @@ class CatalogBuild:
 
     def stage_counts(self) -> DataFrame:
         """Lines and places surviving each stage of the load."""
-        assessed = self.assessed.groupBy("accepted").count().collect()
-        acc = sum(r["count"] for r in assessed if r["accepted"])
-        rej = sum(r["count"] for r in assessed if not r["accepted"])
+        acc, rej = self.accepted.count(), self.rejected.count()
         rows = [
             ("lines", acc + rej),
             ("accepted", acc),
@@ -259,7 +311,8 @@ def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
     published. The place view is clustered by grid cell, then id, so Parquet
     row-group statistics prune cell and coordinate filters. Tables named with
     an underscore report on the load: key problems, rejected lines with their
-    reasons, pruning rounds and stage counts.
+    reasons, pruning rounds and stage counts. ``_lines`` holds the accepted
+    lines, from which a later load continues.
     """
     tables = build.tables()
     problems = check_primary_keys(tables).unionByName(check_foreign_keys(tables))
@@ -275,8 +328,8 @@ def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
     view_path = f"{out.rstrip('/')}/searchable_places"
     write_clustered_view(build.searchable, view_path)
     paths["searchable_places"] = view_path
-    rejected = build.assessed.filter("not accepted").select(*L.LINE_KEY, "reason")
-    rejected.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_rejected_lines")
+    build.accepted.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_lines")
+    build.rejected.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_rejected_lines")
     build.pruning_rounds().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_pruning_rounds")
     counts_path = f"{out.rstrip('/')}/_load_stage_counts"
     build.stage_counts().coalesce(1).write.mode("errorifexists").parquet(counts_path)
@@ -306,11 +359,23 @@ def store_catalog(build: CatalogBuild, folder: str) -> str:
     return version
 
 
+def has_catalog(spark: SparkSession, folder: str) -> bool:
+    """Whether a load has stored a catalog in ``folder``."""
+    try:
+        return not spark.read.parquet(f"{folder.rstrip('/')}/_versions").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def open_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables of the newest catalog in ``folder``, its search view included."""
+    """The tables of the newest catalog in ``folder``, with its search view and
+    the accepted and rejected lines that it was made from."""
     versions = spark.read.parquet(f"{folder.rstrip('/')}/_versions")
     newest = versions.agg(F.max_by("version", "stored_at")).first()[0]
-    return {name: spark.read.parquet(f"{newest}/{name}") for name in [*PRIMARY_KEYS, "searchable_places"]}
+    return {name: spark.read.parquet(f"{newest}/{name}")
+            for name in [*PRIMARY_KEYS, "searchable_places", "_lines", "_rejected_lines"]}
 
 
 def load_csv_catalog(spark: SparkSession, csv_folder: str, country_seed: DataFrame, folder: str) -> DataFrame:

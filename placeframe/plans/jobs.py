@@ -24,7 +24,7 @@ from ..operators import places as P
 from ..operators import search as S
 from ..operators.places import SEARCHABLE_COLUMNS
 from ..session import materialize, scratch_path
-from ..sources.tables import read_place_extract, read_search_requests, read_tag_catalog, stream_path
+from ..sources.tables import read_country_seed, read_place_extract, read_search_requests, read_tag_catalog, stream_path
 from .catalog import build_for, open_catalog, store_catalog
 
 # Sample parameters of the documented search calls.
@@ -457,12 +457,12 @@ def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answered_matches(spark, out)
 
 
-def load_extract_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each extract file changes in a catalog that holds the existing tags,
-    when the files are applied in delivery order."""
-    from .incremental import changes_by_file
-    b = _b(spark, tables_dir)
-    return changes_by_file(b.accepted, read_tag_catalog(spark, tables_dir))
+def load_extract_incremental(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Adds the extract's new lines to the catalog stored in ``folder`` and
+    returns what each new file changed. A new folder starts from the existing tags."""
+    from .incremental import update_catalog
+    return update_catalog(spark, folder or scratch_path(spark, "growing-catalog"), read_place_extract(spark, tables_dir),
+                          read_country_seed(spark, tables_dir), read_tag_catalog(spark, tables_dir))
 
 
 def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

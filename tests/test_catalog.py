@@ -179,5 +179,38 @@ def test_changes_by_file(spark):
         line("f3", "d", 3),
     ])
     tags = spark.createDataFrame([(7, "OLD")], "id bigint, name string")
-    assert {tuple(r) for r in changes_by_file(lines, tags).collect()} == {
+    assert {tuple(r) for r in changes_by_file(lines, {"tag": tags}).collect()} == {
         ("f1", 1, 1, 3, 0), ("f2", 1, 1, 1, 1), ("f3", 0, 0, 0, 0)}
+
+
+def test_catalog_grows_with_deliveries(spark, small_dir):
+    """Two deliveries give what one load of both gives, but for the ids, which stay."""
+    from placeframe.plans.catalog import open_catalog
+    from placeframe.plans.incremental import update_catalog
+    from placeframe.sources.tables import read_country_seed, read_place_extract
+
+    extract, countries = read_place_extract(spark, small_dir), read_country_seed(spark, small_dir)
+    tags, folder = read_tag_catalog(spark, small_dir), scratch_path(spark, "test-growing")
+    last = extract.agg(F.max("extract_file")).first()[0]
+    update_catalog(spark, folder, extract.filter(F.col("extract_file") < last), countries, tags)
+    before = {name: table.collect() for name, table in open_catalog(spark, folder).items()}
+    changes = update_catalog(spark, folder, extract, countries, tags).collect()
+    assert [r.extract_file for r in changes] == [last]
+    after = open_catalog(spark, folder)
+    for name in ("category", "sub_category", "tag", "brand", "country", "region", "city", "postal_code",
+                 "location_name", "operation_hours", "geometry_type", "wkt", "category_tag"):
+        assert set(before[name]) <= set(after[name].collect()), name
+    assert len(before["location"]) < after["location"].count()
+    point_ids = {r.location_id.lower(): r.id for r in before["geometry"]}
+    now = {r.location_id.lower(): r.id for r in after["geometry"].collect()}
+    assert all(now[place] == point_ids[place] for place in now.keys() & point_ids.keys())
+
+    def places(view):
+        # The first spelling of a shared name stays, so spellings may differ.
+        return {tuple(str(x).lower() for x in r) for r in view.select(*P.SEARCHABLE_COLUMNS).collect()}
+    assert places(after["searchable_places"]) == places(build_for(spark, small_dir).searchable)
+    assert set(after["location_brand"].collect()) == set(build_for(spark, small_dir).location_brand.collect())
+
+    versions = spark.read.parquet(f"{folder}/_versions").count()
+    assert update_catalog(spark, folder, extract, countries, tags).collect() == []
+    assert spark.read.parquet(f"{folder}/_versions").count() == versions
