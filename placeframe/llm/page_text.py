@@ -5,7 +5,12 @@ one host are aligned one after the other: where they differ, the differing
 parts become optional, and parts that follow one another several times become
 repeated groups. What results is the host's wrapper, a regular expression
 without alternatives. Its slots inside the article are the host's content
-slots; the text that a page has there is its main text.
+slots; the text that a page has there is its main text. Where pages hold several
+articles, the wrapper tells the main one from comments and boilerplate: it stands
+once on every page, and its text changes from page to page.
+
+Names such as "sidebar" in a class are only a hint. They never drop an article or
+what surrounds it, nor the only running text of a page.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -24,40 +30,53 @@ from .texts import stored, text_column
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^>]*>|([^<]+|<)", re.I | re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\b(hidden)\b(?!\s*=)", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 #: Tags that part blocks of text; all others stand within a block.
 BLOCKS = frozenset("""html head body title main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody
     tfoot tr td th caption blockquote pre nav header footer aside form fieldset figure figcaption address details summary
     dialog menu hr center""".split())
 VOID = frozenset(["hr"])
-#: Parts of a page that never belong to its main text, by tag and by class, id or role.
-ASIDE_TAGS = frozenset("head title nav footer aside form fieldset dialog menu".split())
+#: Parts of a page that never belong to its main text.
+ASIDE_TAGS = frozenset("head title nav footer aside dialog menu".split())
+#: Parts that seldom do, by tag and by class, id or role.
+DOUBTFUL_TAGS = frozenset(["form", "fieldset"])
 ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising promo promotion promoted sponsor sponsored
     banner sidebar cookie cookies consent gdpr notice notices popup modal newsletter subscribe subscription share sharing
     social related recommended comment comments disqus reply replies respond breadcrumb breadcrumbs menu navbar nav
     navigation toolbar pagination pager widget footer masthead complementary contentinfo search dialog""".split())
+#: Names that begin so tell what is around an element, not what it is.
+AROUND = frozenset("has no not with without".split())
 KEPT_TAGS = frozenset(["html", "body", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that the same tag, or for "p" any block, closes if left open.
 ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",)}
 LONGEST_REPEAT = 12
 SHARES = 32
 
 
-def _is_aside(tag: str, attributes: str, inside: list[str]) -> bool:
+def _mark(tag: str, attributes: str, inside: list[str]) -> str:
+    """"!" for an aside, "~" for what is tagged or named like one, else nothing."""
     if tag in KEPT_TAGS:
-        return False
+        return ""
     if tag in ASIDE_TAGS or tag == "header" and "article" not in inside:
-        return True
-    for _, value, hidden in ATTRIBUTE.findall(attributes) if attributes else ():
-        if hidden or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())):
-            return True
-    return False
+        return "!"
+    mark = "~" if tag in DOUBTFUL_TAGS else ""
+    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" and value != "until-found":
+            return "!"
+        if name in ("class", "id", "role"):
+            for words in (re.split(r"[^a-z0-9]+", x) for x in value.split()):
+                if words[0] not in AROUND and not ASIDE_NAMES.isdisjoint(words):
+                    mark = "~"
+    return mark
 
 
 def read_page(html: str) -> Iterator[tuple[str, str]]:
     """Tags as ("<", path) and (">", path) and blocks of text as (text, path).
 
-    The path names the open block tags; one that begins an aside ends in "!".
+    The path names the open block tags; one that begins an aside ends in "!",
+    one that only looks like an aside in "~".
     Tags that the page leaves open are closed where their kind ends.
     """
     open_tags: list[str] = []
@@ -82,7 +101,7 @@ def read_page(html: str) -> Iterator[tuple[str, str]]:
             text.append(" ")
         elif tag in BLOCKS and not raw:
             yield from block()
-            plain = [x.rstrip("!") for x in open_tags]
+            plain = [x.rstrip("!~") for x in open_tags]
             if slash:
                 if tag in plain:
                     yield from close(plain[::-1].index(tag) + 1)
@@ -95,7 +114,7 @@ def read_page(html: str) -> Iterator[tuple[str, str]]:
                     yield from close(plain[::-1].index(ended) + 1)
                     break
             if tag not in VOID:
-                open_tags.append(tag + "!" * _is_aside(tag, attributes, plain))
+                open_tags.append(tag + _mark(tag, attributes, plain))
                 yield "<", "/".join(open_tags)
     yield from block()
     yield from close(len(open_tags))
@@ -140,25 +159,73 @@ def align(wrapper: list[str], form: list[str]) -> list[str]:
     return merged
 
 
-def content_slots(wrapper: list[str]) -> list[str]:
+def _holder(path: str, tag: str = "article") -> str | None:
+    """The path of the outermost article (or other tag) around a path."""
+    found = re.match(rf"(?:[^/]*/)*?{tag}[!~]?(?=/|$)", path)
+    return found and found[0]
+
+
+def article_texts(html: str) -> dict[str, int]:
+    """A hash of the text that a page has in the articles of each path."""
+    texts: dict[str, list[str]] = {}
+    for text, path in read_page(html):
+        if text not in ("<", ">") and (holder := _holder(path)):
+            texts.setdefault(holder, []).append(text)
+    return {holder: int.from_bytes(blake2b("\n".join(x).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+            for holder, x in texts.items()}
+
+
+def added_articles(wrapper: list[str], constant: frozenset[str]) -> set[str]:
+    """Paths of articles that only accompany the main one, such as comments.
+
+    There must be a main article: one that stands once on every page and has
+    changing text. Beside it, articles of ``constant`` text are boilerplate, and
+    those that follow it, repeat and are named like an aside are additions.
+    """
+    places: dict[str, list[tuple[int, bool, bool]]] = {}
+    for at, part in enumerate(wrapper):
+        for path in re.findall(r"<([^\s()+?]*)", part):
+            if "!" not in path and _holder(path) == path:
+                places.setdefault(path, []).append((at, part.endswith("?"), part.startswith("(")))
+    main = min((x[0][0] for path, x in places.items() if len(x) == 1 and not any(x[0][1:]) and path not in constant), default=None)
+    if main is None:
+        return set()
+    return {path for path, x in places.items() if path in constant
+            or "~" in path and x[0][0] > main and (len(x) > 1 or x[0][2])}
+
+
+def content_slots(wrapper: list[str], constant: list[str] | None = None) -> list[str]:
     """Paths of the wrapper's text slots that hold main text.
 
     These lie outside asides and in an article, or else in the main part, or
-    else anywhere in the body.
+    else anywhere in the body. Articles that only accompany another are left out;
+    ``constant`` names those with the same text on all pages.
     """
     slots = sorted(set(re.findall(r"#([^\s()+?]*)", " ".join(wrapper))))
     slots = [x for x in slots if "!" not in x]
+    added = added_articles(wrapper, frozenset(constant or ()))
     for holder in ("article", "main"):
-        if inside := [x for x in slots if holder in x.split("/")]:
-            return inside
+        if inside := [x for x in slots if _holder(x, holder)]:
+            return [x for x in inside if _holder(x) not in added]
     return slots
 
 
+def _doubtful(path: str) -> bool:
+    """Whether a part within the article, or else the main part or page, looks like an aside."""
+    return "~" in path[len(_holder(path) or _holder(path, "main") or ""):]
+
+
 def main_text(html: str | None, slots: frozenset[str]) -> str:
-    """The text in the given slots, a line per block; of a page without any, all but asides."""
+    """The text in the given slots, a line per block; of a page without any, all but asides.
+
+    Parts that look like asides are left out unless only headings would remain.
+    """
     blocks = [(x, path) for x, path in read_page(html or "") if x not in ("<", ">")]
-    chosen = [x for x, path in blocks if path in slots]
-    return "\n".join(chosen or [x for x, path in blocks if "!" not in path])
+    chosen = [x for x in blocks if x[1] in slots] or [x for x in blocks if "!" not in x[1]]
+    sure = [x for x in chosen if not _doubtful(x[1])]
+    if all(HEADINGS.intersection(path.split("/")) for _, path in sure):
+        sure = chosen
+    return "\n".join(x for x, _ in sure)
 
 
 def _infer(batch: pa.Table) -> pa.Table:
@@ -186,6 +253,20 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return parts.groupBy("host").applyInArrow(_infer, schema)
 
 
+def constant_articles(pages: DataFrame) -> DataFrame:
+    """``host`` and ``constant``: paths of articles whose text is the same on several pages and never another.
+
+    Only pages with more than one article are read, for others have nothing to tell apart.
+    """
+    schema = "array<struct<path:string,text:bigint>>"
+    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())]))
+    texts = text_column(lambda: lambda x: pa.array([[{"path": p, "text": t} for p, t in article_texts(h or "").items()] for h in x.to_pylist()], kind), schema)
+    several = pages.where(F.regexp_count("html", F.lit("(?i)<article")) > 1)
+    return (several.select("host", F.explode(texts(F.col("html"))).alias("a")).groupBy("host", "a.path")
+            .agg(F.min("a.text").alias("low"), F.max("a.text").alias("high"), F.count("*").alias("pages"))
+            .where("low = high and pages > 1").groupBy("host").agg(F.collect_list("path").alias("constant")))
+
+
 def _texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         yield pa.array([main_text(r["html"], frozenset(r["slots"] or ())) for r in batch.to_pylist()], pa.string())
@@ -201,7 +282,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     slots = F.udf(content_slots, "array<string>", useArrow=False)
-    wrappers = stored(host_wrappers(pages.select(host.alias("host"), "html")).select(F.col("host").alias("_host"), slots("form").alias("_slots")), "wrappers")
+    by_host = pages.select(host.alias("host"), "html")
+    wrappers = host_wrappers(by_host).join(constant_articles(by_host), "host", "left")
+    wrappers = stored(wrappers.select(F.col("host").alias("_host"), slots("form", "constant").alias("_slots")), "wrappers")
     own = [c for c in pages.columns if c != "text"]
     return (pages.join(wrappers, host == F.col("_host"), "left")
             .withColumn("text", F.arrow_udf(_texts, "string")(F.struct("html", F.col("_slots").alias("slots")))).select(*own, "text"))
