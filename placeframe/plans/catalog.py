@@ -287,7 +287,7 @@ class CatalogBuild:
 _BUILDS: dict = {}
 
 
-def _files_state(table: DataFrame) -> tuple:
+def files_state(table: DataFrame) -> tuple:
     """Changes when a file of the table is added, removed or rewritten."""
     files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     return tuple(files.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first())
@@ -298,7 +298,7 @@ def build_for(spark: SparkSession, tables_dir: str, brand_match: str = "name") -
     same files; a file that has come, gone or changed leads to a new build."""
     extract, countries = read_place_extract(spark, tables_dir), read_country_seed(spark, tables_dir)
     key = (spark.sparkContext.applicationId, tables_dir, brand_match)
-    state = (_files_state(extract), _files_state(countries))
+    state = (files_state(extract), files_state(countries))
     if key not in _BUILDS or _BUILDS[key][0] != state:
         _BUILDS[key] = (state, CatalogBuild(extract, countries, brand_match))
     return _BUILDS[key][1]

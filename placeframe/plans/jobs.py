@@ -25,7 +25,7 @@ from ..operators import search as S
 from ..operators.places import SEARCHABLE_COLUMNS
 from ..session import materialize, scratch_path
 from ..sources.tables import read_country_seed, read_place_extract, read_search_requests, read_tag_catalog, stream_path
-from .catalog import build_for, open_catalog, store_catalog
+from .catalog import build_for, files_state, open_catalog, store_catalog
 
 # Sample parameters of the documented search calls.
 SAMPLE_POLYGON = ("POLYGON ((-112.1345 33.5672, -112.1345 33.5690, -112.1325 33.5690, "
@@ -311,12 +311,14 @@ def batch_attribute_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers to the whole request log, computed once per session and load."""
+    """Answers to the whole request log, computed once per session for the same
+    load and the same files of the log."""
     from ..plans.batch import answer_requests
-    b = _b(spark, tables_dir)
-    if getattr(b, "answers", None) is None:
-        b.answers = materialize(answer_requests(read_search_requests(spark, tables_dir), b.searchable))
-    return b.answers
+    b, requests = _b(spark, tables_dir), read_search_requests(spark, tables_dir)
+    state = files_state(requests)
+    if b.answers is None or b.answers[0] != state:
+        b.answers = (state, materialize(answer_requests(requests, b.searchable)))
+    return b.answers[1]
 
 
 def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@ import json
 
 from placeframe.plans import jobs
 
+from conftest import make_requests
+
 
 def test_gzip_exports_are_whole_and_parse(spark, small_dir):
     n_places = jobs.searchable_places(spark, small_dir).count()
@@ -15,3 +17,17 @@ def test_gzip_exports_are_whole_and_parse(spark, small_dir):
     assert all(d["type"] == "FeatureCollection" and "request_id" in d for d in per_request)
     features = jobs.export_all_features(spark, small_dir).collect()
     assert len(features) == n_places
+
+
+def test_new_requests_are_answered_in_the_same_session(spark, small_dir, tmp_path, monkeypatch):
+    build = jobs.build_for(spark, small_dir)
+    monkeypatch.setattr(jobs, "build_for", lambda *_: build)
+    log = str(tmp_path / "search_requests.parquet")
+    calls = make_requests(spark, [None, '{"category": 1}'])
+    calls.filter("request_id = 1").write.parquet(log)
+    assert {r.request_id for r in jobs.search_batch(spark, str(tmp_path)).collect()} == {1}
+    calls.filter("request_id = 2").write.mode("append").parquet(log)
+    assert {r.request_id for r in jobs.search_batch(spark, str(tmp_path)).collect()} == {1, 2}
+    sizes = {d["request_id"]: len(d["features"]) for d in
+             (json.loads(r.doc) for r in jobs.export_batch_geojson(spark, str(tmp_path)).collect())}
+    assert sizes.keys() == {1, 2} and all(sizes.values())
