@@ -24,7 +24,8 @@ from ..operators import places as P
 from ..operators import search as S
 from ..operators.places import SEARCHABLE_COLUMNS
 from ..session import materialize, scratch_path
-from ..sources.tables import read_country_seed, read_place_extract, read_search_requests, read_tag_catalog, stream_path
+from ..sources.tables import (read_area_requests, read_country_seed, read_place_extract, read_search_requests,
+                              read_tag_catalog, stream_path)
 from .catalog import build_for, files_state, open_catalog, store_catalog
 
 # Sample parameters of the documented search calls.
@@ -326,6 +327,13 @@ def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _batch_answers(spark, tables_dir)
 
 
+def search_area_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(request_id, id) for every readable call of the log of drawn areas, whose
+    polygons may have holes and several parts."""
+    from ..plans.batch import answer_requests
+    return answer_requests(read_area_requests(spark, tables_dir), _view(spark, tables_dir))
+
+
 def grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _view(spark, tables_dir).select("id", "cell_x", "cell_y")
 
@@ -469,8 +477,8 @@ def load_extract_incremental(spark: SparkSession, tables_dir: str, folder: str |
 
 def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged calls that cannot be answered: unreadable JSON ('json'), a value
-    of the wrong type ('value'), or a polygon that is not one ring within a
-    hemisphere ('polygon'). Written apart from the answers."""
+    of the wrong type ('value'), or a polygon that cannot be read or has a ring that
+    does not fit in a hemisphere ('polygon'). Written apart from the answers."""
     from .batch import unanswerable
     reqs = read_search_requests(spark, tables_dir)
     return materialize(C.criteria_errors(C.parse_criteria(reqs)).unionByName(unanswerable(reqs)))

@@ -57,6 +57,10 @@ def read_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(_table(tables_dir, "search_requests"))
 
 
+def read_area_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(REQUEST_SCHEMA).parquet(_table(tables_dir, "area_requests"))
+
+
 def read_country_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(COUNTRY_SEED_SCHEMA).parquet(_table(tables_dir, "country_seed"))
 

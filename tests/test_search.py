@@ -154,6 +154,31 @@ def test_batch_equals_brute_force(spark, small_dir, view, places):
     assert got == exp
 
 
+def test_batch_honours_holes_and_parts(spark):
+    # Places on a grid and areas, made up for the test.
+    grid = [(f"{x}-{y}", x + 0.5, y + 0.5, x % 2) for x in range(10) for y in range(10)]
+    view = spark.createDataFrame(grid, "id string, lon double, lat double, category_id bigint").select(
+        "id", F.col("lat").cast("decimal(9,6)").alias("latitude"), F.col("lon").cast("decimal(9,6)").alias("longitude"),
+        "category_id", *[F.lit(1).cast("bigint").alias(c) for c in ("country_id", "region_id", "city_id")],
+        F.lit("Place").alias("location_name"))
+
+    def ring(x0, y0, x1, y1, clockwise=False):
+        corners = [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
+        return "(" + ", ".join(f"{x} {y}" for x, y in corners[::-1 if clockwise else 1]) + ")"
+
+    def left_of(box, x, y):
+        return (box[0] < x < box[2] and box[1] < y < box[3]) != (len(box) == 5)
+
+    holed = [(0, 0, 6, 6), (1, 1, 3, 3, True), (4, 4, 5, 5, True)]
+    areas = [[holed], [holed, [(2, 2, 9, 4)]], [[(2, 2, 5, 5, True)]], [[(0, 0, 2, 2)], [(3, 3, 8, 8, True)]],
+             [[(0, 0, 4, 4), (3, 3, 6, 6, True)]]]
+    calls = ['{"WKTPolygon": "multipolygon ( %s)"}' % " , ".join(f"({', '.join(ring(*r) for r in part)})" for part in area) for area in areas]
+    calls.append('{"category": 1, "WKTPolygon": "POLYGON (%s)"}' % ", ".join(ring(*r) for r in holed))
+    got = {tuple(r) for r in B.answer_requests(make_requests(spark, calls), view).collect()}
+    assert got == {(i + 1, id_) for i, area in enumerate([*areas, [holed]]) for id_, x, y, category in grid
+                   if any(all(left_of(r, x, y) for r in part) for part in area) and (i < 5 or category == 1)}
+
+
 def test_feature_json_and_collections(spark, view):
     feats = E.geojson_features(S.search_default(view)).collect()
     assert feats
