@@ -31,7 +31,7 @@ LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 KINDS = ("assign", "access", "hex", "random")
 #: Encodings by name: the first that has all symbols of a string is taken for it.
 ENCODINGS = {
-    "hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "decimal": "0123456789", "hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base36": "0123456789abcdefghijklmnopqrstuvwxyz", "BASE36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz",
 }
@@ -48,12 +48,9 @@ def _two_sided(z: float) -> float:
 def randomness(token: str) -> float | None:
     """The chance that a random string of the same encoding looks no more random.
 
-    None if the string has letters or digits only, for then it is a word or a
-    number rather than an encoded key.
+    None if no encoding has all its symbols.
     """
     token = token.rstrip("=")
-    if not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
-        return None
     alphabet = next((x for x in ENCODINGS.values() if set(token) <= set(x)), None)
     if alphabet is None:
         return None
