@@ -12,7 +12,7 @@ from placeframe.plans.catalog import CatalogBuild, build_for, write_snapshot
 from placeframe.session import scratch_path
 from placeframe.sources.tables import read_tag_catalog
 
-from conftest import make_lines
+from sample_rows import make_lines
 
 
 def keys(df):

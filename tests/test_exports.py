@@ -2,7 +2,7 @@ import json
 
 from placeframe.plans import jobs
 
-from conftest import make_requests
+from sample_rows import make_requests
 
 
 def test_gzip_exports_are_whole_and_parse(spark, small_dir):

@@ -9,7 +9,7 @@ from placeframe.functions.validity import polygons_valid
 from placeframe.operators import lines as L
 from placeframe.sources.tables import read_place_extract
 
-from conftest import make_lines
+from sample_rows import make_lines
 
 RULES = [("id", True, 20), ("parent_id", False, 20), ("brand", False, 50), ("brand_id", False, 255),
          ("top_category", False, 100), ("sub_category", False, 100), ("postal_code", True, 6),

@@ -14,7 +14,7 @@ from placeframe.plans import jobs
 from placeframe.plans.batch import answer_requests, unanswerable
 from placeframe.plans.catalog import open_catalog
 
-from conftest import make_lines, make_requests
+from sample_rows import make_lines, make_requests
 
 
 @pytest.fixture

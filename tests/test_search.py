@@ -16,7 +16,7 @@ from placeframe.plans import batch as B
 from placeframe.plans.catalog import build_for
 from placeframe.sources.tables import read_search_requests
 
-from conftest import make_requests
+from sample_rows import make_requests
 from plain_answers import inside_smaller, like_regex, vincenty
 
 RING = [(-112.1345, 33.5672), (-112.1345, 33.5690), (-112.1325, 33.5690), (-112.1325, 33.5672), (-112.1345, 33.5672)]
