@@ -2,7 +2,8 @@
 
 Each module holds one operator on a table of documents or web pages:
 near-duplicates, source mixing, repeated passages, language, toxicity, line
-quality, benchmark contamination, site quality, secrets and page text.
+quality, benchmark contamination, site quality, secrets, page text, token
+alignment, nearest vectors and diverging sources.
 ``queries`` applies them to the tables of a folder.
 
 Functions that run inside tasks travel with the task, so executors need

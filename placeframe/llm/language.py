@@ -120,7 +120,7 @@ def name_language(learned: dict[str, np.ndarray]):
     text when no language was learned.
     """
     names = np.array([*learned, UNKNOWN], object)
-    table = np.array(list(learned.values()), np.float32).reshape(len(learned), -1)
+    table = np.array(list(learned.values()), np.float32).reshape(len(learned), -1 if learned else 0)
 
     def make():
         profiles = LetterProfiles(table.shape[1] if len(table) else 64)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,14 @@ from .language import identify_languages
 from .line_quality import apply_quality_rules, fit_line_labels
 from .mixture import mix_sources
 from .near_duplicates import near_duplicate_classes
+from .nearest_vectors import nearest_vectors
 from .page_text import extract_main_text
 from .repeated_spans import remove_repeated_spans
 from .secrets import KINDS, find_secrets
 from .shapes import labelled_texts
 from .site_quality import rate_by_labels
+from .source_divergence import source_divergence
+from .token_alignment import align_tokenizers
 from .toxicity import score_toxicity
 
 
@@ -91,11 +96,36 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(own, lambda s: F.concat_ws(
             ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return found.select("doc_id", *counts, F.sha2(listed(list(KINDS[:3])), 256).alias("base_sha256"), listed(list(KINDS)).alias("spans"))
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
+
+    return found.select("doc_id", *map(count, range(3)), F.sha2(listed(list(KINDS[:3])), 256).alias("base_sha256"), listed(list(KINDS)).alias("spans"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up on every document.
+
+    Their files are in ``tokenizer_dir``, or else where TOKENIZER_DIR says.
+    """
+    files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(_table(spark, folder, "documents").select("doc_id", "text"), os.path.join(files, "byte_bpe_50k.json"),
+                               os.path.join(files, "piece_bpe_32k.model"),
+                               show_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    found = nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set them apart."""
+    return source_divergence(_table(spark, folder, "documents").select("text", "lang", "source"))

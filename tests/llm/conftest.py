@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from placeframe.session import build_session
@@ -16,3 +18,8 @@ def documents(spark):
         rows = [(i, t, "en", s, "own") for i, t, s in zip(ids, texts, sources or ["s"] * len(texts))]
         return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, size string")
     return build
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
