@@ -27,9 +27,9 @@ FIT_ROWS = 40_000
 LEAF_ROWS, LEAF_SAMPLE = 256, 8
 BRANCHES = 16
 #: Searches that are compared with the whole table, and the share of their neighbours to be found.
-TRIALS, RECALL = 256, 0.97
-#: Vectors or searches of one leaf that a task compares at a time.
-BLOCK_ROWS = 50_000
+TRIALS, RECALL = 256, 0.95
+#: Vectors of neighbouring leaves that are compared together, and the most vectors or searches at a time.
+REGION_ROWS, BLOCK_ROWS = 8192, 50_000
 SCORES_AT_ONCE = 4_000_000
 
 
@@ -48,22 +48,25 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 class VectorTree:
     """Clusters within clusters of unit vectors; nodes without branches are the leaves."""
 
-    def __init__(self, sample: np.ndarray, leaf_rows: int, branches: int = BRANCHES, seed: int = 3) -> None:
+    def __init__(self, sample: np.ndarray, leaf_rows: int, region_rows: int, branches: int = BRANCHES, seed: int = 3) -> None:
         random = np.random.default_rng(seed)
         centres, self.branches, todo = [sample.mean(0)], [[]], [(0, sample)]
+        regions, filled = [0], 0
         while todo:
             node, rows = todo.pop()
-            if len(rows) <= leaf_rows:
-                continue
             middle, own = _cluster(rows, min(branches, -(-len(rows) // leaf_rows)), random)
             if len(middle) < 2:
+                # Leaves come one branch after the other, so those of a region are near each other.
+                filled += len(rows)
+                regions[node] = filled // region_rows
                 continue
             for i, centre in enumerate(middle):
                 self.branches[node].append(len(centres))
                 todo.append((len(centres), rows[own == i]))
                 centres.append(centre)
                 self.branches.append([])
-        self.centres = np.array(centres)
+                regions.append(0)
+        self.centres, self.regions = np.array(centres), np.array(regions)
 
     def leaf_of(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each unit vector: the nearest branch at every fork."""
@@ -180,45 +183,67 @@ def nearest_vectors(vectors: DataFrame, asks: Column, k: int = 5, id_col: str =
     if not sample.num_rows:
         sample = distinct.select("vector").limit(1).toArrow()
     points = _unit(_matrix(sample.column("vector"))) if sample.num_rows else np.ones((1, 1))
-    tree = VectorTree(points, max(LEAF_SAMPLE, leaf_rows * len(points) // max(n, 1)))
+    tree = VectorTree(points, *(max(LEAF_SAMPLE, size * len(points) // max(n, 1)) for size in (leaf_rows, REGION_ROWS)))
 
     def with_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield batch.append_column("leaf", pa.array(tree.leaf_of(_unit(_matrix(batch.column("vector"))))))
+                leaf = tree.leaf_of(_unit(_matrix(batch.column("vector"))))
+                yield batch.append_column("leaf", pa.array(leaf)).append_column("region", pa.array(tree.regions[leaf]))
 
-    rows = stored(distinct.select("id", "vector").mapInArrow(with_leaf, "id bigint, vector array<double>, leaf bigint"), "leaves")
+    rows = stored(distinct.select("id", "vector").mapInArrow(with_leaf, "id bigint, vector array<double>, leaf bigint, region bigint"), "leaves")
     visits = _visits_needed(tree, rows, asked, k, TRIALS, recall)
 
     def to_visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each region that a search goes to, with the leaves it visits there."""
         for batch in batches:
-            if batch.num_rows:
-                near = _unit(_matrix(batch.column("vector"))) @ tree.centres.T
-                yield batch.append_column("leaves", pa.array([list(islice(tree.visits(x), visits)) for x in near.tolist()], pa.list_(pa.int64())))
-
-    searches = (asked.select("id", "vector").mapInArrow(to_visit, "id bigint, vector array<double>, leaves array<bigint>")
-                .select("id", "vector", F.explode("leaves").alias("leaf")))
-    searches = stored(searches, "searches")
+            place, region, leaves = [], [], []
+            near = _unit(_matrix(batch.column("vector"))) @ tree.centres.T if batch.num_rows else np.zeros((0, 1))
+            for i, nearness in enumerate(near.tolist()):
+                leaf = np.fromiter(islice(tree.visits(nearness), visits), np.int64)
+                for x in np.unique(tree.regions[leaf]):
+                    place.append(i)
+                    region.append(x)
+                    leaves.append(leaf[tree.regions[leaf] == x])
+            yield (batch.take(pa.array(place, pa.int64())).append_column("region", pa.array(region, pa.int64()))
+                   .append_column("leaves", pa.array(leaves, pa.list_(pa.int64()))))
+
+    searches = stored(asked.select("id", "vector").mapInArrow(to_visit, "id bigint, vector array<double>, region bigint, leaves array<bigint>"), "searches")
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+        return df.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
 
-    # One row per leaf of the tree, whose size the fitted sample bounds.
-    sizes = F.broadcast(stored(blocks(rows, "row_blocks").join(blocks(searches, "search_blocks"), "leaf"), "leaf-sizes"))
+    # At most one row per leaf of the tree, whose size the fitted sample bounds.
+    sizes = F.broadcast(stored(blocks(rows, "row_blocks").join(blocks(searches, "search_blocks"), "region"), "region-sizes"))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
-        return (df.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64("id"), own).cast("int"))
+        return (df.join(sizes, "region").withColumn(own, F.pmod(F.xxhash64("id"), own).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
 
     def compare(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        nothing = pa.table({"search": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         if not asked.num_rows or not rows.num_rows:
-            return pa.table({"search": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        ids = rows.column("id").to_numpy()
-        search, row, score = _best(_unit(_matrix(asked.column("vector"))), _unit(_matrix(rows.column("vector"))), ids, k + 1)
-        return pa.table({"search": asked.column("id").to_numpy()[search], "id": ids[row], "score": score})
-
-    key = ["leaf", "row_blocks", "search_blocks"]
+            return nothing
+        ids, leaf = rows.column("id").to_numpy(), rows.column("leaf").to_numpy()
+        vectors, searches = _unit(_matrix(rows.column("vector"))), _unit(_matrix(asked.column("vector")))
+        leaves = asked.column("leaves").combine_chunks()
+        visitor, visited = leaves.value_parent_indices().to_numpy(), leaves.flatten().to_numpy()
+        found = []
+        for x in np.unique(visited):
+            here, of = np.flatnonzero(leaf == x), visitor[visited == x]
+            if len(here):
+                search, row, score = _best(searches[of], vectors[here], ids[here], k + 1)
+                found.append((of[search], here[row], score))
+        if not found:
+            return nothing
+        search, row, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((ids[row], -score, search))
+        search, row, score = search[order], row[order], score[order]
+        kept = np.arange(len(search)) - np.searchsorted(search, search) <= k
+        return pa.table({"search": asked.column("id").to_numpy()[search[kept]], "id": ids[row[kept]], "score": score[kept]})
+
+    key = ["region", "row_blocks", "search_blocks"]
     found = (dealt(searches, "search_blocks", "row_blocks").groupBy(*key)
              .cogroup(dealt(rows, "row_blocks", "search_blocks").groupBy(*key))
              .applyInArrow(compare, "search bigint, id bigint, score double"))
