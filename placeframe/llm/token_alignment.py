@@ -9,8 +9,10 @@ as a measure of how usual their alignments are.
 
 from __future__ import annotations
 
-import os
+import json
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +24,39 @@ from .texts import pieces, stored
 #: The most frequent pairs of ids, which every task gets; rarer pairs are joined by a shuffle.
 FREQUENT_PAIRS = 500_000
 TEXT_BYTES = 1 << 20
+LONG_GAP = 50_000
+#: How byte-level BPE splits a text into words before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteTokenizer:
-    """A byte-level BPE tokenizer (``.json``), given each text with a space before it."""
+    """A byte-level BPE tokenizer (``.json``), given each text with a space before it.
+
+    Its ids are in the order of its merges, so they serve as merge ranks for
+    a faster encoder with the same results. That one gives up on very long runs
+    of white space, which the ``patient`` one reads.
+    """
 
     def __init__(self, content: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(content.decode())
-        self.tokenizer.encode_special_tokens = True
+        self.patient = Tokenizer.from_str(content.decode())
+        self.patient.encode_special_tokens = True
+        vocabulary = json.loads(content)["model"]["vocab"]
         # Printable Latin-1 characters stand for their own byte, those from U+0100 on for the other bytes in order.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [x for x in range(256) if x not in shown]
         byte_of = {chr(x): bytes([x]) for x in shown} | {chr(256 + i): bytes([x]) for i, x in enumerate(hidden)}
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.token_bytes = [b"".join(byte_of.get(c, c.encode()) for c in name or "") for name in names]
+        self.token_bytes = [b""] * (1 + max(vocabulary.values()))
+        for name, i in vocabulary.items():
+            self.token_bytes[i] = b"".join(map(byte_of.__getitem__, name))
+        special = {x["id"] for x in json.loads(content)["added_tokens"] if x["special"]}
+        ranks = {x: i for i, x in enumerate(self.token_bytes) if x and i not in special}
+        self.encoding = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast([" " + x for x in texts], add_special_tokens=False)]
+        return [self.patient.encode(" " + x, add_special_tokens=False).ids if len(x) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", x)
+                else self.encoding.encode_ordinary(" " + x) for x in texts]
 
 
 class PieceTokenizer:
@@ -87,7 +103,7 @@ class Aligner:
             want = b" " + text.encode()
             if any(b"".join(map(t.token_bytes.__getitem__, f[i])) != want for t, f in zip(self.tokenizers, found)):
                 found[0][i] = found[1][i] = []
-        ids = [np.fromiter((x for own in f for x in own), np.int64) for f in found]
+        ids = [np.fromiter(chain.from_iterable(f), np.int64) for f in found]
         first = [np.cumsum([0, *map(len, f)]) for f in found]
         ends = [np.cumsum(length[x]) for length, x in zip(self.lengths, ids)]
         text_ends = np.append(0, ends[0])[first[0]]
@@ -96,14 +112,16 @@ class Aligner:
             return np.searchsorted(places, text_ends, side="right")
 
         # Between two neighbouring token ends lies exactly one pair of overlapping tokens.
-        cuts = np.union1d(*ends)
+        cuts = np.sort(np.concatenate(ends), kind="stable")
+        again = np.append(cuts[1:] == cuts[:-1], False)[:len(cuts)]
+        shared, cuts = cuts[again], cuts[~again]
         a, b = (x[np.searchsorted(end, cuts)] for x, end in zip(ids, ends))
         of_text = per_text(cuts)
         vocabulary = len(self.lengths[0]) * len(self.lengths[1])
-        code, times = np.unique(np.repeat(np.arange(len(texts)), np.diff(of_text)) * vocabulary + a * len(self.lengths[1]) + b,
-                                return_counts=True)
+        code = np.sort(np.repeat(np.arange(len(texts)), np.diff(of_text)) * vocabulary + a * len(self.lengths[1]) + b)
+        new = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
+        code, times = code[new], np.diff(np.append(new, len(code)))
         starts = pa.array(np.searchsorted(code, np.arange(len(texts) + 1) * vocabulary), pa.int32())
-        shared = np.intersect1d(*ends, assume_unique=True)
         return [*(pa.array(np.diff(x)) for x in (*first, per_text(shared), of_text)),
                 pa.array(self._groups(ids, first, ends, shared), pa.string()),
                 pa.ListArray.from_arrays(starts, pa.array(code % vocabulary)),

@@ -8,7 +8,7 @@ import pytest
 from placeframe.llm.token_alignment import ByteTokenizer, PieceTokenizer, align_tokenizers
 
 TEXTS = [None, "", "plain words stand here", "plain words stand here", "  two  spaces\n\tand é ü 漢字 😀 tabs ", "a ▁ bar",
-         "<|endoftext|> and <s>", "unbelievably internationalised antidisestablishmentarianism", " ", "x" * 3000, "plain words", "\x00 nul \x7f"]
+         "<|endoftext|> and <s>", "unbelievably internationalised antidisestablishmentarianism", " ", "x" * 3000, "gap" + " " * 300_000 + "\n end", "plain words", "\x00 nul \x7f"]
 
 
 def plain_answers(texts, a, b):
