@@ -19,6 +19,8 @@ catalog has not seen, and whatever has an id there keeps it.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from functools import cached_property
 
@@ -34,7 +36,7 @@ from ..operators import lines as L
 from ..operators import places as P
 from ..operators.audit import PRIMARY_KEYS, check_foreign_keys, check_primary_keys
 from ..session import materialize, scratch_path, work_partitions
-from ..sources.tables import read_country_seed, read_extract_csv, read_place_extract
+from ..sources.tables import read_country_seed, read_extract_csv, read_place_extract, table_path
 
 CATALOG_TABLES = [
     "category", "brand", "sub_category", "tag", "country", "location_name", "operation_hours",
@@ -287,10 +289,20 @@ class CatalogBuild:
 _BUILDS: dict = {}
 
 
-def files_state(table: DataFrame) -> tuple:
-    """Changes when a file of the table is added, removed or rewritten."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return tuple(files.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first())
+def files_state(spark: SparkSession, path: str) -> str:
+    """Changes when a file of the table at ``path`` is added, removed or rewritten.
+
+    Names, sizes and times come from listing the folder; no file is opened.
+    """
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest, folders = hashlib.sha256(), [top]
+    while folders:
+        for entry in files.listStatus(folders.pop()):
+            digest.update(re.sub("access_time=[0-9]+", "", entry.toString()).encode())
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+    return digest.hexdigest()
 
 
 def build_for(spark: SparkSession, tables_dir: str, brand_match: str = "name") -> CatalogBuild:
@@ -298,7 +310,7 @@ def build_for(spark: SparkSession, tables_dir: str, brand_match: str = "name") -
     same files; a file that has come, gone or changed leads to a new build."""
     extract, countries = read_place_extract(spark, tables_dir), read_country_seed(spark, tables_dir)
     key = (spark.sparkContext.applicationId, tables_dir, brand_match)
-    state = (files_state(extract), files_state(countries))
+    state = tuple(files_state(spark, table_path(tables_dir, name)) for name in ("place_extract", "country_seed"))
     if key not in _BUILDS or _BUILDS[key][0] != state:
         _BUILDS[key] = (state, CatalogBuild(extract, countries, brand_match))
     return _BUILDS[key][1]

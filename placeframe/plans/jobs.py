@@ -25,7 +25,7 @@ from ..operators import search as S
 from ..operators.places import SEARCHABLE_COLUMNS
 from ..session import materialize, scratch_path
 from ..sources.tables import (read_area_requests, read_country_seed, read_place_extract, read_search_requests,
-                              read_tag_catalog, stream_path)
+                              read_tag_catalog, stream_path, table_path)
 from .catalog import build_for, files_state, open_catalog, store_catalog
 
 # Sample parameters of the documented search calls.
@@ -311,20 +311,31 @@ def batch_attribute_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribute_pairs(reqs, _view(spark, tables_dir))
 
 
-def _batch_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers to the whole request log, computed once per session for the same
-    load and the same files of the log."""
-    from ..plans.batch import answer_requests
-    b, requests = _b(spark, tables_dir), read_search_requests(spark, tables_dir)
-    state = files_state(requests)
+def _batch_answers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Calls and answers of the whole request log, found once per session for
+    the same load and the same files of the log."""
+    from ..plans.batch import answer_log
+    b, state = _b(spark, tables_dir), files_state(spark, table_path(tables_dir, "search_requests"))
     if b.answers is None or b.answers[0] != state:
-        b.answers = (state, materialize(answer_requests(requests, b.searchable)))
-    return b.answers[1]
+        b.answers = (state, *map(materialize, answer_log(read_search_requests(spark, tables_dir), b.searchable)))
+    return b.answers[1:]
 
 
 def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(request_id, id) for every readable logged call, all criteria ANDed."""
-    return _batch_answers(spark, tables_dir)
+    """Every readable logged call answered, all criteria ANDed, equal searches once.
+
+    A row with a ``request_id`` tells which search that call made, and a row
+    with an ``id`` a place that the search finds. ``search_matches`` joins them.
+    """
+    calls, answers = _batch_answers(spark, tables_dir)
+    return calls.select("search_id", "request_id").unionByName(answers, allowMissingColumns=True)
+
+
+def search_matches(spark: SparkSession, tables_dir: str, request_ids: list[int] | None = None) -> DataFrame:
+    """(request_id, id) of the given logged calls, or of all."""
+    from ..plans.batch import matches
+    calls, answers = _batch_answers(spark, tables_dir)
+    return matches(calls if request_ids is None else calls.filter(F.col("request_id").isin(request_ids)), answers)
 
 
 def search_area_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,31 +368,29 @@ def feature_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.feature_collection(geojson_features(spark, tables_dir))
 
 
-def export_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """FeatureCollections of the place view, one per 0.01 degree cell, written
-    as gzip text (one document per line); returns what was written, read back."""
+def export_gzip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the places of every 0.01 degree cell as a gzip FeatureCollection
+    in ``folder``; returns each cell, its number of places and its first file."""
     view = _view(spark, tables_dir)
-    feats = view.select("cell_x", "cell_y", "id", E.feature_json().alias("feature")) \
-        .withColumn("cell", F.struct("cell_x", "cell_y"))
-    docs = E.collections_by(feats, view.select(F.struct("cell_x", "cell_y").alias("cell")), "cell")
-    docs = docs.select(F.concat(F.lit('{"cell":'), F.to_json("cell"), F.lit(","),
-                                F.substr("doc", F.lit(2))).alias("doc"))
-    path = E.write_gzip_text(docs, "doc", scratch_path(spark, "cells-geojson"))
-    return spark.read.text(path).select(F.col("value").alias("doc"))
+    places = view.select("cell_x", "cell_y", "id")
+    return E.write_documents(places, E.geojson_features(view), places.select("cell_x", "cell_y"),
+                             folder or scratch_path(spark, "cells-geojson"))
 
 
-def export_batch_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One gzip FeatureCollection per logged request (empty ones included)."""
-    view = _view(spark, tables_dir)
-    reqs = read_search_requests(spark, tables_dir)
-    pairs = _batch_answers(spark, tables_dir)
-    feats = pairs.join(view.select("id", E.feature_json().alias("feature")), "id")
-    docs = E.collections_by(feats, reqs.select("request_id"), "request_id")
-    docs = docs.select("request_id", E.with_request_member(F.col("doc"), F.col("request_id")).alias("doc"))
-    path = E.write_gzip_text(docs, "doc", scratch_path(spark, "request-geojson"))
-    back = spark.read.text(path)
-    return back.select(F.get_json_object("value", "$.request_id").cast("bigint").alias("request_id"),
-                       F.col("value").alias("doc"))
+def export_batch_geojson(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes a gzip FeatureCollection for every logged request in ``folder``.
+
+    Requests that make the same search share a document, named by its
+    ``search_id``; one that cannot be answered has an empty one of its own.
+    Returns each request with its document, its number of places and the
+    document's first file.
+    """
+    calls, answers = _batch_answers(spark, tables_dir)
+    calls = materialize(read_search_requests(spark, tables_dir).select("request_id").distinct().join(calls, "request_id", "left")
+                        .select("request_id", F.coalesce("search_id", "request_id").alias("search_id")))
+    written = E.write_documents(answers, E.geojson_features(_view(spark, tables_dir)), calls.select("search_id"),
+                                folder or scratch_path(spark, "request-geojson"))
+    return calls.join(written, "search_id").select("request_id", "search_id", "features", "file")
 
 
 def export_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,15 +404,12 @@ def export_all_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_pois(spark: SparkSession, tables_dir: str, criteria: str | None = None) -> DataFrame:
     """One search call answered as a gzip-compressed FeatureCollection.
 
-    Returns one row: the criteria, the number of features, the document and
-    its gzip bytes.
+    Small answers are one row. Larger ones come in several pieces, which make
+    one gzip file when joined in the order of ``piece``.
     """
-    view = _view(spark, tables_dir)
-    found = S.search(view, criteria)
-    doc = E.feature_collection(E.geojson_features(found))
-    return doc.select(F.lit(criteria).cast("string").alias("criteria"),
-                      F.size(F.from_json("doc", "struct<features:array<string>>")["features"]).alias("features"),
-                      "doc", E.gzip_udf(F.col("doc")).alias("doc_gzip"))
+    found = S.search(_view(spark, tables_dir), criteria)
+    lines = E.document_lines(found.select("id"), E.geojson_features(found), spark.range(1).select())
+    return E.gzip_pieces(lines).select(F.lit(criteria).cast("string").alias("criteria"), "piece", "doc_gzip")
 
 
 def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

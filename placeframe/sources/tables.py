@@ -45,28 +45,28 @@ TAG_SCHEMA = T.StructType([
 CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in PLACE_FIELDS])
 
 
-def _table(tables_dir: str, name: str) -> str:
+def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_place_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(EXTRACT_SCHEMA).parquet(_table(tables_dir, "place_extract"))
+    return spark.read.schema(EXTRACT_SCHEMA).parquet(table_path(tables_dir, "place_extract"))
 
 
 def read_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(REQUEST_SCHEMA).parquet(_table(tables_dir, "search_requests"))
+    return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(tables_dir, "search_requests"))
 
 
 def read_area_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(REQUEST_SCHEMA).parquet(_table(tables_dir, "area_requests"))
+    return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(tables_dir, "area_requests"))
 
 
 def read_country_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(COUNTRY_SEED_SCHEMA).parquet(_table(tables_dir, "country_seed"))
+    return spark.read.schema(COUNTRY_SEED_SCHEMA).parquet(table_path(tables_dir, "country_seed"))
 
 
 def read_tag_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(TAG_SCHEMA).parquet(_table(tables_dir, "tag_catalog"))
+    return spark.read.schema(TAG_SCHEMA).parquet(table_path(tables_dir, "tag_catalog"))
 
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
