@@ -21,10 +21,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-import uuid
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +32,10 @@ from ..operators import dims as D
 from ..operators import hierarchy as H
 from ..operators import lines as L
 from ..operators import places as P
-from ..operators.audit import PRIMARY_KEYS, check_foreign_keys, check_primary_keys
+from ..operators.audit import check_foreign_keys, check_primary_keys
 from ..session import materialize, scratch_path, work_partitions
 from ..sources.tables import read_country_seed, read_extract_csv, read_place_extract, table_path
+from .versions import open_catalog, store_version
 
 CATALOG_TABLES = [
     "category", "brand", "sub_category", "tag", "country", "location_name", "operation_hours",
@@ -62,6 +61,7 @@ class CatalogBuild:
         self.brand_match = brand_match
         self.spark = extract.sparkSession
         self.answers = None
+        self.refused = None
         self.earlier = earlier or {}
 
     def _continued(self, name: str, fresh: DataFrame, *within: str) -> DataFrame:
@@ -266,6 +266,10 @@ class CatalogBuild:
             "category_tag": self.category_tag.select("category_id", "tag_id"),
         }
 
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """All that a later load or search needs: the catalog, its search view and its lines."""
+        return self.tables() | {"searchable_places": self.searchable, "_lines": self.accepted, "_rejected_lines": self.rejected}
+
     def pruning_rounds(self) -> DataFrame:
         """Lines (for footprints) and places that each pruning round removed."""
         rows = [("lines", *r) for r in self.prune_report] + [("places", *r) for r in self.location_prune_report]
@@ -316,37 +320,41 @@ def build_for(spark: SparkSession, tables_dir: str, brand_match: str = "name") -
     return _BUILDS[key][1]
 
 
-def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
-    """Audit, then write every catalog table and the clustered search view.
+def write_reports(build: CatalogBuild, out: str) -> None:
+    """Audit the keys, then report on the load in tables named with an underscore.
 
-    Raises when a key audit finds a violation, so a broken catalog is never
-    published. The place view is clustered by grid cell, then id, so Parquet
-    row-group statistics prune cell and coordinate filters. Tables named with
-    an underscore report on the load: key problems, rejected lines with their
-    reasons, pruning rounds and stage counts. ``_lines`` holds the accepted
-    lines, from which a later load continues.
+    Raises when an audit finds a violation, so a broken catalog is never
+    published. The reports are key problems, places delivered with several
+    points, pruning rounds and stage counts.
     """
     tables = build.tables()
     problems = check_primary_keys(tables).unionByName(check_foreign_keys(tables))
-    problems.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_key_problems")
-    bad = problems.sparkSession.read.parquet(f"{out.rstrip('/')}/_key_problems")
+    problems.write.mode("errorifexists").parquet(f"{out}/_key_problems")
+    bad = problems.sparkSession.read.parquet(f"{out}/_key_problems")
     if count := bad.count():
         raise RuntimeError(f"catalog audit failed: {count} problems in {out}/_key_problems, such as {bad.first()}")
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    view_path = f"{out.rstrip('/')}/searchable_places"
-    write_clustered_view(build.searchable, view_path)
-    paths["searchable_places"] = view_path
-    build.accepted.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_lines")
-    build.rejected.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_rejected_lines")
-    build.pruning_rounds().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_pruning_rounds")
-    counts_path = f"{out.rstrip('/')}/_load_stage_counts"
-    build.stage_counts().coalesce(1).write.mode("errorifexists").parquet(counts_path)
-    paths["_load_stage_counts"] = counts_path
-    return paths
+    P.conflicting_place_ids(build.accepted).write.parquet(f"{out}/_conflicting_places")
+    build.pruning_rounds().write.parquet(f"{out}/_pruning_rounds")
+    build.stage_counts().coalesce(1).write.parquet(f"{out}/_load_stage_counts")
+    if build.refused is not None:
+        build.refused.write.parquet(f"{out}/_refused_lines")
+
+
+def write_snapshot(build: CatalogBuild, out: str) -> dict[str, str]:
+    """Write reports, every catalog table and the clustered search view to ``out``.
+
+    The place view is clustered by grid cell, then id, so Parquet row-group
+    statistics prune cell and coordinate filters. ``_lines`` holds the accepted
+    lines, from which a later load continues.
+    """
+    out = out.rstrip("/")
+    write_reports(build, out)
+    for name, table in build.stored_tables().items():
+        if name == "searchable_places":
+            write_clustered_view(table, f"{out}/{name}")
+        else:
+            table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return {name: f"{out}/{name}" for name in [*CATALOG_TABLES, "searchable_places", "_load_stage_counts"]}
 
 
 def write_clustered_view(view: DataFrame, path: str) -> None:
@@ -358,36 +366,38 @@ def write_clustered_view(view: DataFrame, path: str) -> None:
 
 
 def store_catalog(build: CatalogBuild, folder: str) -> str:
-    """Store an audited catalog in ``folder`` as its newest version.
+    """Store an audited catalog in ``folder`` as its newest version; return its path.
+
+    A build that continues the stored catalog adds only what changed.
+    """
+    earlier = build.earlier if "_lines" in build.earlier else None
+    return store_version(build.spark, folder, build.stored_tables(), earlier, lambda path: write_reports(build, path), write_clustered_view)
+
+
+def strict_build(build: CatalogBuild) -> CatalogBuild:
+    """The same load without any line of a place that was delivered with several points.
+
+    Its ``refused`` holds the accepted lines left out, with their points.
+    """
+    keys = materialize(P.conflicting_place_ids(build.accepted).select(fold(F.col("id")).alias("k")))
+    strict = CatalogBuild(build.extract, build.country_seed, build.brand_match)
+    strict.assessed = build.assessed.withColumn("k", fold(F.col("id"))).join(keys, "k", "left_anti").drop("k")
+    strict.refused = materialize(build.accepted.withColumn("k", fold(F.col("id"))).join(keys, "k", "left_semi")
+                                 .select(*L.LINE_KEY, "id", "latitude", "longitude"))
+    return strict
+
+
+def load_strict(build: CatalogBuild, folder: str, fail_if_refused: bool = False) -> str:
+    """Store a catalog whose places all came with one point; return its version's path.
 
-    The version is announced only after all its tables are written, so a load
-    that fails leaves the stored catalog as it was. Returns the version's path.
+    Refused lines are kept in the version's ``_refused_lines``. With
+    ``fail_if_refused`` any such line stops the load, and the stored catalog
+    stays as it was.
     """
-    spark = build.spark
-    version = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
-    write_snapshot(build, version)
-    (spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("stored_at"))
-     .coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/_versions"))
-    return version
-
-
-def has_catalog(spark: SparkSession, folder: str) -> bool:
-    """Whether a load has stored a catalog in ``folder``."""
-    try:
-        return not spark.read.parquet(f"{folder.rstrip('/')}/_versions").isEmpty()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
-def open_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables of the newest catalog in ``folder``, with its search view and
-    the accepted and rejected lines that it was made from."""
-    versions = spark.read.parquet(f"{folder.rstrip('/')}/_versions")
-    newest = versions.agg(F.max_by("version", "stored_at")).first()[0]
-    return {name: spark.read.parquet(f"{newest}/{name}")
-            for name in [*PRIMARY_KEYS, "searchable_places", "_lines", "_rejected_lines"]}
+    strict = strict_build(build)
+    if fail_if_refused and not strict.refused.isEmpty():
+        raise RuntimeError(f"{strict.refused.count()} lines of places with several points, such as {strict.refused.first()}")
+    return store_catalog(strict, folder)
 
 
 def load_csv_catalog(spark: SparkSession, csv_folder: str, country_seed: DataFrame, folder: str) -> DataFrame:

@@ -26,7 +26,8 @@ from ..operators.places import SEARCHABLE_COLUMNS
 from ..session import materialize, scratch_path
 from ..sources.tables import (read_area_requests, read_country_seed, read_place_extract, read_search_requests,
                               read_tag_catalog, stream_path, table_path)
-from .catalog import build_for, files_state, open_catalog, store_catalog
+from .catalog import build_for, files_state, load_strict, store_catalog
+from .versions import open_catalog
 
 # Sample parameters of the documented search calls.
 SAMPLE_POLYGON = ("POLYGON ((-112.1345 33.5672, -112.1345 33.5690, -112.1325 33.5690, "
@@ -435,6 +436,14 @@ def search_stored_catalog(spark: SparkSession, tables_dir: str, folder: str | No
     return S.search(open_catalog(spark, folder)["searchable_places"], criteria).select(*SEARCHABLE_COLUMNS)
 
 
+def load_strict_catalog(spark: SparkSession, tables_dir: str, folder: str | None = None, fail_if_refused: bool = False) -> DataFrame:
+    """Searchable places of a catalog that refuses every place delivered with
+    several points, stored in ``folder`` with the refused lines beside it."""
+    folder = folder or scratch_path(spark, "strict-catalog")
+    load_strict(_b(spark, tables_dir), folder, fail_if_refused)
+    return open_catalog(spark, folder)["searchable_places"].select(*SEARCHABLE_COLUMNS)
+
+
 def load_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and places surviving each load stage, also written as a table."""
     counts = _b(spark, tables_dir).stage_counts()

@@ -8,7 +8,7 @@ from placeframe.operators import hierarchy as H
 from placeframe.operators import places as P
 from placeframe.operators.audit import check_foreign_keys, check_primary_keys
 from placeframe.operators.ids import number_rows
-from placeframe.plans.catalog import CatalogBuild, build_for, write_snapshot
+from placeframe.plans.catalog import CatalogBuild, build_for, store_catalog, write_snapshot
 from placeframe.session import scratch_path
 from placeframe.sources.tables import read_tag_catalog
 
@@ -185,7 +185,7 @@ def test_changes_by_file(spark):
 
 def test_catalog_grows_with_deliveries(spark, small_dir):
     """Two deliveries give what one load of both gives, but for the ids, which stay."""
-    from placeframe.plans.catalog import open_catalog
+    from placeframe.plans.versions import open_catalog
     from placeframe.plans.incremental import update_catalog
     from placeframe.sources.tables import read_country_seed, read_place_extract
 
@@ -211,6 +211,30 @@ def test_catalog_grows_with_deliveries(spark, small_dir):
     assert places(after["searchable_places"]) == places(build_for(spark, small_dir).searchable)
     assert set(after["location_brand"].collect()) == set(build_for(spark, small_dir).location_brand.collect())
 
+    # The second version holds a small part of the lines and places.
+    newest = spark.read.parquet(f"{folder}/_versions").filter("not whole").first().version
+    for name, table in (("_lines", after["_lines"]), ("location", after["location"]), ("searchable_places", after["searchable_places"])):
+        assert spark.read.parquet(f"{newest}/{name}").count() < table.count() / 3, name
+
     versions = spark.read.parquet(f"{folder}/_versions").count()
     assert update_catalog(spark, folder, extract, countries, tags).collect() == []
     assert spark.read.parquet(f"{folder}/_versions").count() == versions
+
+
+def test_strict_load_refuses_places_with_several_points(spark, tmp_path):
+    """Made-up deliveries: one place moved, and another is its child."""
+    from placeframe.plans.catalog import load_strict
+    from placeframe.plans.versions import has_catalog, open_catalog
+
+    lines = make_lines(spark, [{"id": "moved", "latitude": "33.5"}, {"id": "MOVED ", "latitude": "33.6"}, {"id": "child", "parent_id": "moved"},
+                               {"id": "twice", "latitude": "33.5"}, {"id": "twice", "latitude": "33.5000000"}, {"id": "alone"}])
+    build = CatalogBuild(lines, spark.createDataFrame([("US", "United States", "eng")], "code string, name string, language string"))
+    folder = str(tmp_path / "catalog")
+    with pytest.raises(RuntimeError, match="several points"):
+        load_strict(build, folder, fail_if_refused=True)
+    assert not has_catalog(spark, folder)
+    version = load_strict(build, folder)
+    assert {r.id for r in open_catalog(spark, folder)["searchable_places"].collect()} == {"twice", "alone"}
+    assert {(r.id, str(r.latitude)) for r in spark.read.parquet(f"{version}/_refused_lines").collect()} == {("moved", "33.500000"), ("MOVED ", "33.600000")}
+    version = store_catalog(build, str(tmp_path / "usual"))
+    assert {r.id for r in spark.read.parquet(f"{version}/_conflicting_places").collect()} == {"MOVED"}

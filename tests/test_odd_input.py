@@ -12,7 +12,7 @@ from placeframe.operators.criteria import parse_criteria
 from placeframe.operators.search import search_by_name, search_by_polygon
 from placeframe.plans import jobs
 from placeframe.plans.batch import answer_requests, unanswerable
-from placeframe.plans.catalog import open_catalog
+from placeframe.plans.versions import open_catalog
 
 from sample_rows import make_lines, make_requests
 
