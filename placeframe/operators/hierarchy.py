@@ -1,8 +1,8 @@
 """The parent link between places: orphans, pruning and cycles.
 
 Ids and parent ids compare folded (case ignored, trailing spaces removed).
-All work is joins against the id set; nothing is collected, and iterative
-steps only revisit the frontier of lines removed in the previous round.
+All work is joins against the id set. Long chains of parents are followed by
+doubling the length of links, so rounds grow with the logarithm of a chain.
 """
 
 from __future__ import annotations
@@ -48,39 +48,68 @@ def prune_orphans(lines: DataFrame) -> DataFrame:
     return kept.drop("key", "pkey")
 
 
+def _chain_ends(ids: DataFrame) -> DataFrame:
+    """Follows parent links from every id with one parent to where they end.
+
+    Returns ``key``, ``to``, ``steps`` and ``ended``. Each round doubles the
+    length of all links, so a chain of n places takes about log2(n) rounds. An
+    end is an id without parents, with several, or never delivered; links that
+    go round in a cycle never end.
+    """
+    chain = ids.filter("not root and to = other").select("key", "to", F.lit(1).cast("bigint").alias("steps"))
+    ended = -1
+    while True:
+        ahead = chain.select(F.col("key").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more"))
+        chain = materialize(chain.join(ahead, "to", "left").select(
+            "key", F.coalesce("next", "to").alias("to"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("next").isNull().alias("ended")))
+        # Links that still reach further would have ended some more in this round.
+        if (n := chain.filter("ended").count()) == ended:
+            return chain
+        ended, chain = n, chain.drop("ended")
+
+
+def _lost_forks(k: DataFrame, ids: DataFrame, ends: DataFrame) -> DataFrame:
+    """``to`` and ``lost``: ids with several parents, all of which are lost, and in which round."""
+    forks = ids.filter("not root and to <> other").select("key")
+    lost = forks.select(F.col("key").alias("to"), F.lit(0).cast("bigint").alias("lost")).limit(0)
+    if forks.isEmpty():
+        return lost
+    links = k.filter("pkey is not null").join(forks, "key", "left_semi").select("key", F.col("pkey").alias("parent")).distinct()
+    links = (links.join(ends.withColumnRenamed("key", "parent"), "parent", "left")
+             .select("key", F.coalesce("to", "parent").alias("to"), F.coalesce("steps", F.lit(0)).alias("steps"), F.coalesce("ended", F.lit(True)).alias("ended")))
+    links = materialize(links.join(ids.select(F.col("key").alias("to"), F.lit(True).alias("known")), "to", "left"))
+    n = 0
+    while True:
+        found = links.join(lost, "to", "left").withColumn("lost", F.when(F.col("known").isNull(), 0).otherwise(F.col("lost")) + F.col("steps"))
+        lost = materialize(found.groupBy("key").agg(F.min(F.col("ended") & F.col("lost").isNotNull()).alias("all"), (F.max("lost") + 1).alias("lost"))
+                           .filter("all").select(F.col("key").alias("to"), "lost"))
+        if (m := lost.count()) == n:
+            return lost
+        n = m
+
+
 def prune_all(lines: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Largest set of lines in which every parent id names a kept line.
 
-    Returns the kept lines and the (round, lines removed) report. Round 1
-    removes lines whose parent was never delivered; each later round removes
-    the children of ids that lost their last line in the round before, so a
-    round touches only its frontier. Cycles whose members are all present are
-    kept. Pruning the result again removes nothing.
+    Returns the kept lines and a report (round, lines removed): round 1 is of
+    lines whose parent was never delivered, each later one of the children of
+    ids that lost their last line in the round before. Cycles whose members are
+    all present are kept. Pruning the result again removes nothing.
     """
     k = materialize(with_keys(lines))
-    line_counts = k.groupBy("key").agg(F.count(F.lit(1)).alias("_lines"))
-    frontier = materialize(
-        k.filter(F.col("pkey").isNotNull()).join(_ids(k, "pkey"), "pkey", "left_anti"))
-    report = []
-    removed_total = None
-    rnd = 1
-    n = frontier.count()
-    while n > 0:
-        report.append((rnd, n))
-        removed_total = frontier if removed_total is None else materialize(removed_total.unionByName(frontier))
-        removed_per_id = removed_total.groupBy("key").agg(F.count(F.lit(1)).alias("_gone"))
-        lost = (removed_per_id.join(line_counts, "key")
-                .filter(F.col("_gone") == F.col("_lines"))
-                .join(frontier.select("key").distinct(), "key", "left_semi")
-                .select(F.col("key").alias("pkey")))
-        frontier = materialize(k.join(lost, "pkey", "left_semi"))
-        n = frontier.count()
-        rnd += 1
-    if removed_total is None:
-        kept = k
-    else:
-        kept = k.join(removed_total.select(*LINE_KEY), LINE_KEY, "left_anti")
-    return kept.drop("key", "pkey"), report
+    ids = materialize(k.groupBy("key").agg(F.max(F.col("pkey").isNull()).alias("root"), F.min("pkey").alias("to"), F.max("pkey").alias("other")))
+    ends = _chain_ends(ids)
+    forks = _lost_forks(k, ids, ends)
+    known = ids.select(F.col("key").alias("to"), F.lit(True).alias("known"))
+    chains = (ends.filter("ended").join(known, "to", "left").join(forks, "to", "left")
+              .select("key", (F.when(F.col("known").isNull(), 0).otherwise(F.col("lost")) + F.col("steps")).alias("lost")).filter("lost is not null"))
+    lost = chains.unionByName(forks.withColumnRenamed("to", "key"))
+    parents = ids.select("key").join(lost, "key", "left").select(F.col("key").alias("pkey"), F.lit(True).alias("known"), "lost")
+    judged = materialize(k.join(parents, "pkey", "left").withColumn(
+        "round", F.when(F.col("pkey").isNotNull(), F.when(F.col("known").isNull(), 1).otherwise(F.col("lost") + 1))))
+    report = judged.filter("round is not null").groupBy("round").count().orderBy("round").collect()
+    return judged.filter("round is null").select(lines.columns), [tuple(r) for r in report]
 
 
 def parent_cycles(lines: DataFrame) -> DataFrame:

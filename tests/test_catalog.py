@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 import pytest
@@ -50,6 +51,26 @@ def test_two_level_and_full_pruning(spark, family):
     assert keys(kept3) == {2, 3, 5, 6, 7, 8, 9, 10, 99}
 
 
+def test_pruning_follows_long_chains_and_several_parents(spark):
+    """Made-up links against the plain rule: drop lines without a living parent until none is left."""
+    r = random.Random(4)
+    links = [(f"c{i}", f"c{i + 1}") for i in range(300)]                       # ends in a missing place
+    links += [(f"d{i}", f"d{i + 1}") for i in range(40)] + [("d40", None)]
+    links += [(f"n{r.randrange(60)}", r.choice([f"n{r.randrange(80)}", f"c{r.randrange(300)}", f"d{r.randrange(40)}"])) for _ in range(120)]
+    kept = {i + 2: link for i, link in enumerate(links)}
+    rounds = []
+    while True:
+        ids = {a for a, _ in kept.values()}
+        gone = [i for i, (_, parent) in kept.items() if parent is not None and parent not in ids]
+        if not gone:
+            break
+        rounds.append((len(rounds) + 1, len(gone)))
+        for i in gone:
+            del kept[i]
+    found, report = H.prune_all(make_lines(spark, [{"id": a, "parent_id": b} for a, b in links]))
+    assert keys(found) == set(kept) and report == rounds
+
+
 def test_parent_cycles(spark, family):
     got = {r.id: r.cycle_size for r in H.parent_cycles(family).collect()}
     assert got == {"cyc-a": 2, "cyc-b": 2, "self": 1}
