@@ -141,7 +141,11 @@ def name_language(learned: dict[str, np.ndarray]):
 
 
 def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, learned from the rows that ``learn_from`` selects."""
+    """``docs`` with ``lang_pred`` and ``score``, learned from the rows that ``learn_from`` selects.
+
+    Existing columns with these names are replaced. If no row has a language to
+    learn, every text is ``und``.
+    """
     guess = name_language(learn_languages(docs.where(learn_from)))
     return (docs.withColumn("_guess", guess(F.col("text")))
             .withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")}).drop("_guess"))

@@ -100,10 +100,14 @@ def take_mix(docs: DataFrame, **how) -> DataFrame:
     """The mixed corpus itself: a row per copy, numbered by ``epoch`` from 1.
 
     Documents of which nothing is taken are left out. The last copy of the
-    document on which a budget ends holds only the words that were taken.
+    document on which a budget ends holds only the words that were taken. A
+    column ``n_chars`` is brought up to date.
     """
     mixed = mix_sources(docs, **how).where("taken > 0")
     copies = mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     left = F.col("taken") - (F.col("epoch") - 1) * F.col("size")
     part = F.when(left < F.col("size"), F.struct("text", left.alias("words")))
-    return copies.withColumn("text", F.coalesce(F.arrow_udf(_first_words, "string")(part), "text"))
+    cut = copies.withColumn("_cut", F.arrow_udf(_first_words, "string")(part))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.coalesce(F.length("_cut"), "n_chars").cast(docs.schema["n_chars"].dataType))
+    return cut.withColumn("text", F.coalesce("_cut", "text")).drop("_cut")

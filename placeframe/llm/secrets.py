@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, dismissed_random: float = DISMISSED_RANDOM) ->
     """``docs`` with ``secrets``: spans (start, kind, end) in code points, end exclusive.
 
     ``kind`` counts from 0 in the order of ``KINDS``; spans are sorted by start,
-    then kind. Null and empty texts have none. Of the strings dismissed as
+    then kind. Null and empty texts have none. A column ``secrets`` is replaced. Of the strings dismissed as
     ordinary, an expected share of ``dismissed_random`` at most are random.
     """
     scanned = docs.withColumn("_spans", _scan(F.col("text")))
@@ -140,9 +140,11 @@ def redact_secrets(docs: DataFrame, **how) -> DataFrame:
 
     Overlapping secrets share one filler. A column ``n_chars`` is brought up to date.
     """
-    found = find_secrets(docs, **how)
+    own = {"secrets": "_own_secrets"} if "secrets" in docs.columns else {}
+    found = find_secrets(docs.withColumnsRenamed(own), **how)
     some = F.size("secrets") > 0
     clean = found.withColumn("_new", F.arrow_udf(_filled, "string")(F.when(some, F.struct("text", "secrets"))))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(some, F.length("_new")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return clean.withColumn("text", F.coalesce("_new", "text")).select(docs.columns)
+    clean = clean.withColumn("text", F.coalesce("_new", "text"))
+    return (clean.drop("secrets").withColumnRenamed("_own_secrets", "secrets") if own else clean).select(docs.columns)

@@ -69,7 +69,8 @@ def rate_documents(docs: DataFrame, weights: np.ndarray, site: Column, section:
     """``docs`` with ``evidence``, ``site_share``, ``section_share`` and ``quality`` (0 to 1).
 
     ``quality`` is the chance that a document is good given its own text, its
-    section and its site. Null sites and sections are groups like any other.
+    section and its site. The shares are those of the other documents there,
+    drawn towards the wider group. Null sites and sections are groups like any other.
     Columns of ``docs`` with the new names are replaced.
     """
     rated = docs.withColumns({"_site": site.cast("string"), "_section": section.cast("string"),
@@ -79,17 +80,18 @@ def rate_documents(docs: DataFrame, weights: np.ndarray, site: Column, section:
     whole = sections.agg(F.sum("good") / F.sum("n")).first()[0]
     centre = F.lit(float(0.5 if whole is None else whole))
     sites = sections.groupBy("_site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    pull = _strength(sites, centre)
-    sites = stored(sites.select(F.col("_site").alias("_of"), ((pull * centre + F.col("good")) / (pull + F.col("n"))).alias("site_share")),
-                   "sites")
-    within = sections.join(sites, F.expr("_site <=> _of")).drop("_of")
-    pull = _strength(within, F.col("site_share"))
-    shares = stored(within.select(
-        F.col("_site").alias("_a"), F.col("_section").alias("_b"), "site_share",
-        ((pull * F.col("site_share") + F.col("good")) / (pull + F.col("n"))).alias("section_share")), "section-shares")
+    site_pull = _strength(sites, centre)
+    sites = stored(sites.select(F.col("_site").alias("_of"), F.col("n").alias("site_n"), F.col("good").alias("site_good")), "sites")
+    within = stored(sections.join(sites, F.expr("_site <=> _of")).select(F.col("_site").alias("_a"), F.col("_section").alias("_b"), "site_n", "site_good", "n", "good"),
+                    "section-sums")
+    section_pull = _strength(within, (site_pull * centre + F.col("site_good")) / (site_pull + F.col("site_n")))
+    # A document's own evidence counts once, so it is taken out of its site and section.
+    site_share = (site_pull * centre + F.col("site_good") - chance) / (site_pull + F.col("site_n") - 1)
+    section_share = (section_pull * F.col("site_share") + F.col("good") - chance) / (section_pull + F.col("n") - 1)
     odds = F.col("evidence") + _odds(F.col("section_share")) - _odds(centre)
     own = [c for c in docs.columns if c not in ("evidence", "site_share", "section_share", "quality")]
-    return (rated.drop("site_share", "section_share").join(shares, F.expr("_site <=> _a and _section <=> _b"))
+    return (rated.select(*own, "_site", "_section", "evidence").join(within, F.expr("_site <=> _a and _section <=> _b"))
+            .withColumn("site_share", site_share).withColumn("section_share", section_share)
             .withColumn("quality", 1 / (1 + F.exp(-odds))).select(*own, "evidence", "site_share", "section_share", "quality"))
 
 
