@@ -192,8 +192,9 @@ def test_feature_json_and_collections(spark, view):
     assert ids == sorted(ids) and len(ids) == len(feats)
     empty = E.feature_collection(E.geojson_features(view.limit(0))).first().doc
     assert json.loads(empty) == {"type": "FeatureCollection", "features": []}
-    gz = spark.createDataFrame([("héllo",)], "doc string").select(E.gzip_udf(F.col("doc")).alias("z")).first().z
-    assert gzip.decompress(gz).decode("utf-8") == "héllo"
+    lines = spark.createDataFrame([(1, "b", "wörld"), (1, "a", "héllo"), (0, "", "[")], "place int, id string, value string")
+    pieces = sorted(E.gzip_pieces(lines).collect(), key=lambda r: r.piece)
+    assert gzip.decompress(b"".join(r.doc_gzip for r in pieces)).decode("utf-8") == "[\nhéllo\nwörld\n"
 
 
 def test_cells_are_exact_on_decimals(view):
