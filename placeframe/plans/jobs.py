@@ -408,7 +408,7 @@ def find_pois(spark: SparkSession, tables_dir: str, criteria: str | None = None)
     Small answers are one row. Larger ones come in several pieces, which make
     one gzip file when joined in the order of ``piece``.
     """
-    found = S.search(_view(spark, tables_dir), criteria)
+    found = materialize(S.search(_view(spark, tables_dir), criteria))
     lines = E.document_lines(found.select("id"), E.geojson_features(found), spark.range(1).select())
     return E.gzip_pieces(lines).select(F.lit(criteria).cast("string").alias("criteria"), "piece", "doc_gzip")
 
