@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geodesy import DEFAULT_LAT, DEFAULT_LON, geodesic_distance, point_wkt
+from ..operators import categories, closeness
 from ..operators import criteria as C
 from ..operators import dims as D
 from ..operators import export as E
@@ -227,6 +228,22 @@ def enclosing_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.enclosing_places(_view(spark, tables_dir))
 
 
+def likely_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of places at most 100 m apart with similar names: probably one place under two ids."""
+    return closeness.likely_duplicates(_view(spark, tables_dir))
+
+
+def place_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places in districts, where at least five stand within 300 m of each other."""
+    return closeness.place_districts(_view(spark, tables_dir))
+
+
+def infer_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for every place, as the other places suggest it."""
+    b = _b(spark, tables_dir)
+    return categories.infer_categories(b.members, b.category)
+
+
 # ---------------------------------------------------------------- searches
 
 def _view(spark, tables_dir):
@@ -339,6 +356,12 @@ def search_matches(spark: SparkSession, tables_dir: str, request_ids: list[int]
     return matches(calls if request_ids is None else calls.filter(F.col("request_id").isin(request_ids)), answers)
 
 
+def empty_search_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why logged calls find nothing: the places each would find without one of its criteria."""
+    from ..plans import batch
+    return batch.empty_search_causes(read_search_requests(spark, tables_dir), _view(spark, tables_dir))
+
+
 def search_area_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(request_id, id) for every readable call of the log of drawn areas, whose
     polygons may have holes and several parts."""
