@@ -7,7 +7,9 @@ repeated groups. What results is the host's wrapper, a regular expression
 without alternatives. Its slots inside the article are the host's content
 slots; the text that a page has there is its main text. Where pages hold several
 articles, the wrapper tells the main one from comments and boilerplate: it stands
-once on every page, and its text changes from page to page.
+once on every page, and its text changes from page to page. Where pages mark no
+article or main part at all, text that most pages of the host share belongs to the
+wrapper itself, like its tags: menus, notices and legal lines are no slots.
 
 Names such as "sidebar" in a class are only a hint. They never drop an article or
 what surrounds it, nor the only running text of a page.
@@ -51,7 +53,11 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that the same tag, or for "p" any block, closes if left open.
 ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",)}
 LONGEST_REPEAT = 12
-SHARES = 32
+#: Forms that one task aligns one after the other.
+FORMS_PER_TASK = 64
+#: Different pages that must share a text before it counts as the host's own.
+SHARING_PAGES = 3
+MARKED = "(?i)<(article|main)[\\s>]"
 
 
 def _mark(tag: str, attributes: str, inside: list[str]) -> str:
@@ -165,14 +171,20 @@ def _holder(path: str, tag: str = "article") -> str | None:
     return found and found[0]
 
 
-def article_texts(html: str) -> dict[str, int]:
-    """A hash of the text that a page has in the articles of each path."""
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def article_texts(html: str) -> list[tuple[str, int]]:
+    """The path of each article with a hash of its text; of a page without any, "" and a hash for each block."""
     texts: dict[str, list[str]] = {}
-    for text, path in read_page(html):
-        if text not in ("<", ">") and (holder := _holder(path)):
+    blocks = [(x, path) for x, path in read_page(html) if x not in ("<", ">")]
+    for text, path in blocks:
+        if holder := _holder(path):
             texts.setdefault(holder, []).append(text)
-    return {holder: int.from_bytes(blake2b("\n".join(x).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
-            for holder, x in texts.items()}
+    if texts:
+        return [(holder, _digest("\n".join(x))) for holder, x in texts.items()]
+    return [("", x) for x in sorted({_digest(text) for text, path in blocks if "!" not in path})]
 
 
 def added_articles(wrapper: list[str], constant: frozenset[str]) -> set[str]:
@@ -215,17 +227,22 @@ def _doubtful(path: str) -> bool:
     return "~" in path[len(_holder(path) or _holder(path, "main") or ""):]
 
 
-def main_text(html: str | None, slots: frozenset[str]) -> str:
+def main_text(html: str | None, slots: frozenset[str], shared: frozenset[int] = frozenset()) -> str:
     """The text in the given slots, a line per block; of a page without any, all but asides.
 
-    Parts that look like asides are left out unless only headings would remain.
+    Parts that look like asides are left out unless only headings would remain,
+    and so are blocks with a hash in ``shared`` on pages that mark no main part.
     """
     blocks = [(x, path) for x, path in read_page(html or "") if x not in ("<", ">")]
     chosen = [x for x in blocks if x[1] in slots] or [x for x in blocks if "!" not in x[1]]
-    sure = [x for x in chosen if not _doubtful(x[1])]
-    if all(HEADINGS.intersection(path.split("/")) for _, path in sure):
-        sure = chosen
-    return "\n".join(x for x, _ in sure)
+    if shared and not any(_holder(path) or _holder(path, "main") for _, path in blocks):
+        chosen = _unless_bare([x for x in chosen if _digest(x[0]) not in shared], chosen)
+    return "\n".join(x for x, _ in _unless_bare([x for x in chosen if not _doubtful(x[1])], chosen))
+
+
+def _unless_bare(some: list[tuple[str, str]], all_: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """``some`` of the blocks, or all if only headings would remain."""
+    return all_ if all(HEADINGS.intersection(path.split("/")) for _, path in some) else some
 
 
 def _infer(batch: pa.Table) -> pa.Table:
@@ -242,34 +259,49 @@ def _infer(batch: pa.Table) -> pa.Table:
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, ``form`` (the wrapper) and ``pages`` for every host of ``pages`` (host, html).
 
-    Pages of equal form count as one. The forms of a host are aligned in
-    shares, then the shares' wrappers with each other, so a large host's pages
-    never meet in one task.
+    Pages of equal form count as one. A host's forms are dealt over as many
+    tasks as they need, and the wrappers of these are aligned in the same way
+    until one is left; a large host's pages never meet in one task.
     """
     form = text_column(lambda: lambda x: pa.array([page_form(h or "") for h in x.to_pylist()], pa.list_(pa.string())), "array<string>")
-    forms = pages.select("host", form(F.col("html")).alias("form")).groupBy("host", "form").agg(F.count("*").alias("pages"))
-    schema = "host string, form array<string>, pages bigint"
-    parts = forms.groupBy("host", F.pmod(F.xxhash64("form"), F.lit(SHARES)).alias("share")).applyInArrow(lambda key, t: _infer(t), schema)
-    return parts.groupBy("host").applyInArrow(_infer, schema)
-
-
-def constant_articles(pages: DataFrame) -> DataFrame:
-    """``host`` and ``constant``: paths of articles whose text is the same on several pages and never another.
-
-    Only pages with more than one article are read, for others have nothing to tell apart.
+    wrappers = stored(pages.select("host", form(F.col("html")).alias("form")).groupBy("host", "form").agg(F.count("*").alias("pages")), "forms")
+    while True:
+        forms = wrappers.groupBy("host").agg(F.count("*").alias("forms")).filter("forms > 1")
+        if forms.isEmpty():
+            return wrappers
+        share = F.pmod(F.xxhash64("form"), F.ceil(F.coalesce("forms", F.lit(1)) / FORMS_PER_TASK))
+        wrappers = stored(wrappers.join(forms, "host", "left").groupBy("host", share.alias("share"))
+                          .applyInArrow(lambda key, t: _infer(t), "host string, form array<string>, pages bigint"), "wrappers")
+
+
+def constant_texts(pages: DataFrame) -> DataFrame:
+    """What stays the same over a host's pages: ``host``, ``constant`` and ``shared``.
+
+    ``constant`` has the paths of articles whose text is the same on several
+    pages and never another. ``shared`` has hashes of the blocks that stand on
+    more than half of the host's pages without an article, equal pages counted
+    once; so there are at most twice as many as a page has blocks. Pages with
+    one article have nothing to tell apart and are not read.
     """
     schema = "array<struct<path:string,text:bigint>>"
     kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())]))
-    texts = text_column(lambda: lambda x: pa.array([[{"path": p, "text": t} for p, t in article_texts(h or "").items()] for h in x.to_pylist()], kind), schema)
-    several = pages.where(F.regexp_count("html", F.lit("(?i)<article")) > 1)
-    return (several.select("host", F.explode(texts(F.col("html"))).alias("a")).groupBy("host", "a.path")
-            .agg(F.min("a.text").alias("low"), F.max("a.text").alias("high"), F.count("*").alias("pages"))
-            .where("low = high and pages > 1").groupBy("host").agg(F.collect_list("path").alias("constant")))
+    texts = text_column(lambda: lambda x: pa.array([[{"path": p, "text": t} for p, t in article_texts(h or "")] for h in x.to_pylist()], kind), schema)
+    open_ = pages.where((F.regexp_count("html", F.lit("(?i)<article")) > 1) | ~F.regexp_like("html", F.lit(MARKED)))
+    pieces = stored(open_.select("host", F.xxhash64("html").alias("page"), F.explode(texts(F.col("html"))).alias("a"))
+                    .select("host", "page", "a.*"), "pieces")
+    constant = (pieces.where("path <> ''").groupBy("host", "path")
+                .agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("pages"))
+                .where("low = high and pages > 1").groupBy("host").agg(F.collect_list("path").alias("constant")))
+    blocks = pieces.where("path = ''").select("host", "page", "text").distinct()
+    whole = blocks.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("whole"))
+    shared = (blocks.groupBy("host", "text").agg(F.count("*").alias("pages")).where(F.col("pages") >= SHARING_PAGES)
+              .join(whole, "host").where("2 * pages > whole").groupBy("host").agg(F.collect_list("text").alias("shared")))
+    return constant.join(shared, "host", "full")
 
 
 def _texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        yield pa.array([main_text(r["html"], frozenset(r["slots"] or ())) for r in batch.to_pylist()], pa.string())
+        yield pa.array([main_text(r["html"], frozenset(r["slots"] or ()), frozenset(r["shared"] or ())) for r in batch.to_pylist()], pa.string())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -283,8 +315,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     slots = F.udf(content_slots, "array<string>", useArrow=False)
     by_host = pages.select(host.alias("host"), "html")
-    wrappers = host_wrappers(by_host).join(constant_articles(by_host), "host", "left")
-    wrappers = stored(wrappers.select(F.col("host").alias("_host"), slots("form", "constant").alias("_slots")), "wrappers")
+    wrappers = host_wrappers(by_host).join(constant_texts(by_host), "host", "left")
+    wrappers = stored(wrappers.select(F.col("host").alias("_host"), slots("form", "constant").alias("_slots"), F.col("shared").alias("_shared")), "slots")
     own = [c for c in pages.columns if c != "text"]
     return (pages.join(wrappers, host == F.col("_host"), "left")
-            .withColumn("text", F.arrow_udf(_texts, "string")(F.struct("html", F.col("_slots").alias("slots")))).select(*own, "text"))
+            .withColumn("text", F.arrow_udf(_texts, "string")(F.struct("html", F.col("_slots").alias("slots"), F.col("_shared").alias("shared")))).select(*own, "text"))
