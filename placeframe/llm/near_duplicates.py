@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .components import connected_components
+from ..operators.components import connected_components
 from .texts import as_bytes, stored, text_column
 
 SEED = 42
