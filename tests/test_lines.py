@@ -1,10 +1,12 @@
 import math
+import random
 import re
 from decimal import Decimal
 
 import duckdb
 from pyspark.sql import functions as F
 
+from placeframe.functions import validity
 from placeframe.functions.validity import polygons_valid
 from placeframe.operators import lines as L
 from placeframe.sources.tables import read_place_extract
@@ -189,3 +191,19 @@ def test_csv_records_keep_text_and_numbers_over_small_blocks(spark):
     assert [list(r)[:len(PLACE_FIELDS)] for r in got] == rows
     assert [(r.extract_file, r.line_no) for r in got] == (
         [("a.csv", i + 2) for i in range(25)] + [("b.csv", i + 2) for i in range(15)])
+
+
+def test_short_outlines_are_checked_together(monkeypatch):
+    """Made-up outlines get the answers they get one by one, but only those with holes or parts are taken singly."""
+    r = random.Random(3)
+    shapes = [[[SQUARE]], [[SQUARE[::-1]]], [[SQUARE[:-1]]], [[SQUARE[:2] + SQUARE[1:]]], [[[(0, 0), (float("nan"), 1), (1, 1), (0, 0)]]],
+              [[SQUARE, [(2, 2), (4, 2), (4, 4), (2, 4), (2, 2)]]], [[[(0, 0), (0, 10), (10, 10), (15, 10), (10, 10), (10, 0), (0, 0)]]]]
+    for _ in range(600):
+        ring = [(r.randrange(9), r.randrange(9)) for _ in range(r.randrange(2, 8))]
+        shapes.append([[ring + ring[:1]]])
+    columns = [list(c) for c in zip(*map(flat, shapes), (None,) * 4)]
+    one_by_one = [polygons_valid(*row) for row in zip(*columns) if row[0] is not None]
+    single = []
+    monkeypatch.setattr(validity, "polygons_valid", lambda *row: single.append(row) or polygons_valid(*row))
+    assert validity.footprints_valid(*columns) == [*one_by_one, None]
+    assert {True, False} == set(one_by_one) and all(len(row[2]) > 1 or len(row[0]) < 4 for row in single)
