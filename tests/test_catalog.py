@@ -10,7 +10,7 @@ from placeframe.operators import places as P
 from placeframe.operators.audit import check_foreign_keys, check_primary_keys
 from placeframe.operators.ids import number_rows
 from placeframe.plans.catalog import CatalogBuild, build_for, store_catalog, write_snapshot
-from placeframe.session import scratch_path
+from placeframe.session import materialize, scratch_path
 from placeframe.sources.tables import read_tag_catalog
 
 from sample_rows import make_lines
@@ -71,6 +71,15 @@ def test_pruning_follows_long_chains_and_several_parents(spark):
     assert keys(found) == set(kept) and report == rounds
 
 
+def test_pruning_moves_keys_and_not_whole_lines(spark, family, monkeypatch):
+    """Lines without a parent are most of an extract, so none of them may go through a join on the parent."""
+    written = []
+    monkeypatch.setattr(H, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    kept, _ = H.prune_all(family)
+    assert keys(kept) == {2, 3, 7, 8, 9, 10}
+    assert written and not any("polygon_wkt" in columns for columns in written)
+
+
 def test_parent_cycles(spark, family):
     got = {r.id: r.cycle_size for r in H.parent_cycles(family).collect()}
     assert got == {"cyc-a": 2, "cyc-b": 2, "self": 1}
