@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -80,6 +81,22 @@ def test_pruning_moves_keys_and_not_whole_lines(spark, family, monkeypatch):
     assert written and not any("polygon_wkt" in columns for columns in written)
 
 
+def test_rows_without_a_key_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(4000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).alias("key"))
+        table = spark.range(0, 4000, 20).select(F.col("id").alias("key"), F.lit(True).alias("known"))
+        found = P.join_if_known(rows, table, "key", "id").select("id", "key", "known", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.id, r.key, r.known) for r in found) == [(i, i if i % 10 == 0 else None, True if i % 20 == 0 else None) for i in range(4000)]
+    assert max(Counter(r.task for r in found).values()) < 1000
+
+
 def test_parent_cycles(spark, family):
     got = {r.id: r.cycle_size for r in H.parent_cycles(family).collect()}
     assert got == {"cyc-a": 2, "cyc-b": 2, "self": 1}
