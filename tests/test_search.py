@@ -202,3 +202,15 @@ def test_cells_are_exact_on_decimals(view):
     for r in rows:
         assert r.cell_x == math.floor((r.longitude + 180) * 100)
         assert r.cell_y == math.floor((r.latitude + 90) * 100)
+
+
+def test_cells_of_many_wide_searches_are_not_broadcast(spark, capsys):
+    """A stored search is small, its thousands of cells are not."""
+    wide = spark.range(20).select(F.col("id").alias("k"), F.lit(33.5).cast("decimal(18,6)").alias("latitude"),
+                                  F.lit(-112.1).cast("decimal(18,6)").alias("longitude"), F.lit(15000).cast("decimal(18,3)").alias("radius_m"))
+    places = spark.createDataFrame([("here", 33.5, -112.1), ("far", 34.5, -112.1)], "id string, lat double, lon double").select(
+        "id", F.col("lat").cast("decimal(18,6)").alias("latitude"), F.col("lon").cast("decimal(18,6)").alias("longitude"))
+    found = S.radius_pairs(wide, places, "k")
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(k, "here") for k in range(20)]
